@@ -33,6 +33,12 @@ DAILY_BATCHES = T.StructType(
     + [T.StructField(c, S, True) for c in CONTENT_COLUMNS]
 )
 
+# Landed batch objects of many days, read with their partition columns as strings.
+LANDED_BATCHES = T.StructType(
+    [T.StructField(c, S, True) for c in CONTENT_COLUMNS]
+    + [T.StructField("feed", S, True), T.StructField("batch_key", S, True)]
+)
+
 WAREHOUSE_COLUMNS = ["dup_hash"] + CONTENT_COLUMNS + ["concatenated"]
 
 WAREHOUSE = T.StructType([T.StructField(c, S, True) for c in WAREHOUSE_COLUMNS])

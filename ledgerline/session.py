@@ -34,18 +34,17 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (the context's checkpoint folder).
 
-    Raises when the setting is absent: without a shared folder a job that
-    stages data cannot survive the loss of the machine that wrote it.
+    Raises when it is absent: without a shared folder a job that stages data
+    cannot survive the loss of the machine that wrote it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -73,3 +72,32 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``'s cluster.
+
+    Zips the package into the shared work folder and adds it with
+    ``addPyFile`` (once per SparkContext).  Clusters that install the
+    package on every node do not need this.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = "ledgerline.shipped"
+    if sc.getLocalProperty(key) == "1" or getattr(sc, "_ledgerline_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_folder(spark, "library")
+    local = target.removeprefix("file:")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "ledgerline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._ledgerline_shipped = True

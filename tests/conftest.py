@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerline.session import RECOMMENDED_CONF
+from ledgerline.session import RECOMMENDED_CONF, ship_library
 
 TABLE_NAMES = ["daily_batches", "forum_history", "news_history", "crawled_pages", "feeds"]
 
@@ -23,11 +23,11 @@ def spark(tmp_path_factory) -> SparkSession:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", "8")
+    builder = builder.config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     builder = builder.config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
     builder = builder.config("spark.driver.extraJavaOptions", f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}")
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+    ship_library(session)
     yield session
     session.stop()
