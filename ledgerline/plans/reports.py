@@ -333,6 +333,16 @@ LEFT JOIN cl ON p.feed = cl.feed AND p.url = cl.url
 """
 
 
+def current_posts(batches: DataFrame) -> DataFrame:
+    """Per (feed, url) with a titled, non-null body: its last batch key and that day's greatest (content, title, datetime)."""
+    return (
+        batches.filter(F.col("title").isNotNull() & F.col("content").isNotNull())
+        .groupBy("feed", "url")
+        .agg(F.max(F.struct("batch_key", "content", "title", "datetime")).alias("_p"))
+        .select("feed", "url", F.col("_p.batch_key").alias("last_key"), "_p.title", "_p.datetime", "_p.content")
+    )
+
+
 def thread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per post: latest title and body plus all its distinct comments, in order.
 
@@ -341,12 +351,7 @@ def thread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     definition, so its size is that of the post's discussion.
     """
     latest = latest_batches(spark, data_dir)
-    picked = (
-        latest.filter(F.col("title").isNotNull() & F.col("content").isNotNull())
-        .groupBy("feed", "url")
-        .agg(F.max(F.struct("batch_key", "content", "title", "datetime")).alias("_p"))
-        .select("feed", "url", F.col("_p.batch_key").alias("last_key"), "_p.title", "_p.datetime", "_p.content")
-    )
+    picked = current_posts(latest)
     first = latest.groupBy("feed", "url").agg(F.min("batch_key").alias("first_key"))
     cmts = distinct_comments(latest).groupBy("feed", "url").agg(
         F.sort_array(F.collect_list(F.struct("first_key", "c_datetime", "c_author", "c_content"))).alias("_c")
