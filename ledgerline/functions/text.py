@@ -64,11 +64,15 @@ def code_points(s: Column | str) -> Column:
     return F.char_length(col_(s))
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(s: pd.Series) -> pd.Series:
+def _nfc_series(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+# Marked non-deterministic only so the optimizer never copies the call into a
+# pushed-down filter, which would normalize the same text twice.
+_nfc = F.pandas_udf(_nfc_series, T.StringType()).asNondeterministic()
+
+
 def nfc(s: Column | str) -> Column:
     """Unicode NFC form of ``s`` (null stays null)."""
     return _nfc(col_(s))

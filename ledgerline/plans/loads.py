@@ -13,6 +13,7 @@ sits beside each job as ``<NAME>_SQL``; the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -258,6 +259,9 @@ WHERE NOT EXISTS (SELECT 1 FROM hist h WHERE h.feed = k.feed AND h.dup_hash = k.
 """
 
 
+BACKFILL_COLUMNS = ["feed", "batch_key", *WAREHOUSE_COLUMNS]
+
+
 def backfill_rows(spark: SparkSession, data_dir: str, histories: DataFrame | None = None) -> DataFrame:
     """Rows a day-by-day catch-up of every batch day would append, with feed and batch_key."""
     keyed = keyed_batch(latest_batches(spark, data_dir)).drop("landed_at")
@@ -283,11 +287,23 @@ def backfill_load(
     for feed, wh in warehouses.items():
         part = wh.hashes().withColumn("feed", F.lit(feed)).select("feed", "dup_hash")
         hist = part if hist is None else hist.unionByName(part)
-    staged = stage(spark, backfill_rows(spark, data_dir, hist), "backfill")
+    path = work_folder(spark, "backfill")
+    backfill_rows(spark, data_dir, hist).write.partitionBy("feed", "batch_key").parquet(path)
+    staged = spark.read.parquet(path).select(*BACKFILL_COLUMNS)
     days = staged.select("feed", "batch_key").distinct().orderBy("feed", "batch_key").collect()
+    by_feed: dict[str, list[str]] = {}
     for feed, key in days:
-        rows = staged.filter((F.col("feed") == feed) & (F.col("batch_key") == key))
-        warehouses[feed].append(rows.select(*WAREHOUSE_COLUMNS))
+        by_feed.setdefault(feed, []).append(key)
+
+    def append_days(feed: str) -> None:
+        for key in by_feed.get(feed, []):
+            rows = spark.read.parquet(f"{path}/feed={feed}/batch_key={key}")
+            warehouses[feed].append(rows.select(*WAREHOUSE_COLUMNS))
+
+    # Feeds have separate warehouses, so their day sequences run side by side;
+    # within a feed each day is appended before the next.
+    with ThreadPoolExecutor(max_workers=max(1, len(warehouses))) as pool:
+        list(pool.map(append_days, list(warehouses)))
     return staged
 
 

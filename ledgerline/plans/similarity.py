@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import nfc
 from ..operators.components import connected_components
+from ..sources.warehouse import stage
 from .loads import latest_batches
 from .reports import current_posts
 
@@ -82,9 +83,19 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_posts(latest_batches(spark, data_dir)).select("feed", "url", "content")
 
 
+def staged_sets(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shingle the bodies once, stage the result in the shared folder, and group identical sets.
+
+    Every later step (prefix index, verification, member expansion) reads the
+    staged shingles instead of re-reading batches and re-normalizing text.
+    """
+    shingled = stage(posts.sparkSession, post_shingles(posts), "post-shingles")
+    return distinct_sets(shingled)
+
+
 def near_duplicates(posts: DataFrame, threshold: float = NEAR_DUPLICATE_JACCARD) -> DataFrame:
     """Pairs of distinct posts (a before b by feed, url) whose bodies have Jaccard >= ``threshold``."""
-    sets, members = distinct_sets(post_shingles(posts))
+    sets, members = staged_sets(posts)
     pairs = similar_set_pairs(sets, threshold)
     ma = members.select(F.col("sid").alias("sid_a"), F.col("feed").alias("fa"), F.col("url").alias("ua"))
     mb = members.select(F.col("sid").alias("sid_b"), F.col("feed").alias("fb"), F.col("url").alias("ub"))
@@ -112,7 +123,7 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_clusters(posts: DataFrame, threshold: float = CLUSTER_JACCARD) -> DataFrame:
     """Posts in clusters of two or more, clusters being components of pairs with Jaccard >= ``threshold``."""
-    sets, members = distinct_sets(post_shingles(posts))
+    sets, members = staged_sets(posts)
     pairs = similar_set_pairs(sets, threshold).select(F.col("sid_a").alias("src"), F.col("sid_b").alias("dst"))
     comp = connected_components(pairs).select(F.col("node").alias("sid"), "component")
     placed = members.join(comp, "sid", "left").withColumn("component", F.coalesce("component", "sid"))

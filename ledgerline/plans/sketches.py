@@ -32,8 +32,8 @@ from .loads import latest_batches
 DAILY_AUTHORS_LG = 14  # 16384 entries: 0.8% error, 5% is over 6 standard errors
 HASHES_LG = 16  # 65536 entries: 0.4% error, 2% is 5 standard errors
 
-# Percentile summary accuracy: rank error at most n / accuracy (0.01% of n).
-PERCENTILE_ACCURACY = 10_000
+# Percentile summary accuracy: rank error at most n / accuracy (0.1% of n).
+PERCENTILE_ACCURACY = 1_000
 
 # Misra-Gries counters per summary: error at most 2N/1001, about 0.2% of N.
 HEAVY_HITTER_COUNTERS = 1000
