@@ -89,8 +89,13 @@ class TableWarehouse(Warehouse):
 
     def append(self, df: DataFrame) -> DataFrame:
         staged = stage(self.spark, df.select(*WAREHOUSE_COLUMNS), "table-append")
+        if self.spark.catalog.tableExists(self.name):
+            # insertInto keeps the table's own layout (its buckets, if any).
+            cols = self.spark.table(self.name).columns
+            staged.select(*cols).write.insertInto(self.name)
+            return staged
         writer = staged.write.mode("append")
-        if self.buckets and not self.spark.catalog.tableExists(self.name):
+        if self.buckets:
             writer = writer.bucketBy(self.buckets, "dup_hash").sortBy("dup_hash")
         writer.saveAsTable(self.name)
         return staged
@@ -109,7 +114,8 @@ class JdbcWarehouse(Warehouse):
     write_partitions: int = 8
 
     def read(self) -> DataFrame:
-        predicates = [f"dup_hash LIKE '{d}%'" for d in HEX_DIGITS] + ["dup_hash IS NULL"]
+        # Spark creates the columns as quoted identifiers, so the split quotes them too.
+        predicates = [f"\"dup_hash\" LIKE '{d}%'" for d in HEX_DIGITS] + ['"dup_hash" IS NULL']
         try:
             df = self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self.properties)
         except Exception as exc:  # the JDBC driver reports a missing table in its own words
