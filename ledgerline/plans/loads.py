@@ -18,11 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import batch_key as batch_key_of
 from ..operators.dedup import BROADCAST_KEYS_LIMIT, drop_incomplete, is_incomplete, keyed_batch, mark_known, new_rows
 from ..operators.landing import latest_landing
-from ..schemas import CONTENT_COLUMNS, WAREHOUSE_COLUMNS
+from ..schemas import CONTENT_COLUMNS, WAREHOUSE, WAREHOUSE_COLUMNS
 from ..session import work_folder
 from ..sources.tables import both_histories, daily_batches, history, table_path
 from ..sources.warehouse import ParquetWarehouse, Warehouse, stage
@@ -261,6 +262,9 @@ WHERE NOT EXISTS (SELECT 1 FROM hist h WHERE h.feed = k.feed AND h.dup_hash = k.
 
 BACKFILL_COLUMNS = ["feed", "batch_key", *WAREHOUSE_COLUMNS]
 
+# Staged catch-up rows as written: warehouse columns in files, feed and day in the folder names.
+BACKFILL_STAGED = T.StructType(list(WAREHOUSE.fields) + [T.StructField("feed", T.StringType()), T.StructField("batch_key", T.StringType())])
+
 
 def backfill_rows(spark: SparkSession, data_dir: str, histories: DataFrame | None = None) -> DataFrame:
     """Rows a day-by-day catch-up of every batch day would append, with feed and batch_key."""
@@ -289,22 +293,44 @@ def backfill_load(
         hist = part if hist is None else hist.unionByName(part)
     path = work_folder(spark, "backfill")
     backfill_rows(spark, data_dir, hist).write.partitionBy("feed", "batch_key").parquet(path)
-    staged = spark.read.parquet(path).select(*BACKFILL_COLUMNS)
-    days = staged.select("feed", "batch_key").distinct().orderBy("feed", "batch_key").collect()
+    days = spark.read.schema(BACKFILL_STAGED).parquet(path).select("feed", "batch_key").distinct().orderBy("feed", "batch_key").collect()
     by_feed: dict[str, list[str]] = {}
     for feed, key in days:
         by_feed.setdefault(feed, []).append(key)
 
+    adopted: list[str] = []
+
     def append_days(feed: str) -> None:
+        wh = warehouses[feed]
         for key in by_feed.get(feed, []):
-            rows = spark.read.parquet(f"{path}/feed={feed}/batch_key={key}")
-            warehouses[feed].append(rows.select(*WAREHOUSE_COLUMNS))
+            day = f"{path}/feed={feed}/batch_key={key}"
+            if isinstance(wh, ParquetWarehouse):
+                # The staged day already holds exactly the warehouse columns: commit it by a move.
+                adopted.append(wh.adopt(day, label=f"day-{feed}-{key}"))
+            else:
+                wh.append(spark.read.schema(WAREHOUSE).parquet(day))
 
     # Feeds have separate warehouses, so their day sequences run side by side;
     # within a feed each day is appended before the next.
     with ThreadPoolExecutor(max_workers=max(1, len(warehouses))) as pool:
         list(pool.map(append_days, list(warehouses)))
-    return staged
+    parts = []
+    if adopted:
+        moved = spark.read.schema(WAREHOUSE).parquet(*adopted).withColumn("_file", F.input_file_name())
+        label = r"-day-([^/]+)-([0-9]+)/[^/]*$"
+        parts.append(
+            moved.select(
+                F.regexp_extract("_file", label, 1).alias("feed"), F.regexp_extract("_file", label, 2).alias("batch_key"), *WAREHOUSE_COLUMNS
+            )
+        )
+    if len(adopted) < len(days):
+        parts.append(spark.read.schema(BACKFILL_STAGED).parquet(path).select(*BACKFILL_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], BACKFILL_STAGED).select(*BACKFILL_COLUMNS)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def batch_key_column(run_date: dt.date, feed: str):

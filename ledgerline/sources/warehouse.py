@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import WAREHOUSE, WAREHOUSE_COLUMNS
-from ..session import list_children, path_exists, work_folder
+from ..session import hadoop_fs, list_children, path_exists, work_folder
 
 
 class Warehouse:
@@ -69,12 +69,33 @@ class ParquetWarehouse(Warehouse):
             return self.empty()
         return self.spark.read.schema(WAREHOUSE).parquet(*paths)
 
-    def append(self, df: DataFrame) -> DataFrame:
+    def _new_load_path(self, label: str | None = None) -> str:
         name = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root.rstrip('/')}/loads/{name}"
+        if label:
+            name = f"{name}-{label}"
+        return f"{self.root.rstrip('/')}/loads/{name}"
+
+    def append(self, df: DataFrame) -> DataFrame:
+        path = self._new_load_path()
         df.select(*WAREHOUSE_COLUMNS).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(WAREHOUSE).parquet(path)
 
+    def adopt(self, folder: str, label: str | None = None) -> str:
+        """Append a folder of Parquet files with the warehouse columns by moving it into the loads.
+
+        The folder must be one this job wrote and no longer needs, on the
+        warehouse's filesystem.  Its commit marker is written first and the
+        move is one rename, so the load appears whole or not at all.
+        """
+        fs, src = hadoop_fs(self.spark, folder)
+        fs.create(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(src, "_SUCCESS"), True).close()
+        dst_path = self._new_load_path(label)
+        _, dst = hadoop_fs(self.spark, dst_path)
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst):
+            raise OSError(f"could not move {folder} into {dst_path}")
+        return dst_path
+
 
 @dataclass
 class TableWarehouse(Warehouse):
