@@ -150,3 +150,17 @@ def test_listed_page_lookup_flags_missing(spark, page_dir):
         ("https://forum.example/1", 1, 2), ("https://forum.example/1", 2, 2),
         ("https://forum.example/2?a=1&b=2", 1, 3), ("https://forum.example/2?a=1&b=2", 2, 3),
     ]
+
+
+def test_daily_run_appends_once(spark, page_dir, tmp_path):
+    from ledgerline.plans.loads import default_warehouse
+
+    whs = {f: default_warehouse(spark, page_dir, f) for f in ("forum", "news")}
+    first = builds.run_day(spark, page_dir, dt.date(2024, 2, 17), whs, root=str(tmp_path))
+    # The forum row is listed twice (4 copies); every copy is appended since only history is checked.
+    assert first.counts == {"forum": 4, "news": 1}
+    assert sorted((r["feed"], r["batch_key"]) for r in first.rows.collect()) == [("forum", "20240217")] * 4 + [("news", "20240216")]
+    again = builds.run_day(spark, page_dir, dt.date(2024, 2, 17), whs, root=str(tmp_path))
+    assert again.counts == {"forum": 0, "news": 0}
+    missing = spark.read.parquet(str(tmp_path / "bad_pages")).collect()
+    assert [(r["page_id"], r["reason"]) for r in missing] == [(3, "no_body")]
