@@ -73,7 +73,10 @@ def known_keys(
     """
     keys = list(keys)
     batch_keys = batch.select(*keys).dropna().distinct()
-    bounded = batch_keys.count() <= broadcast_limit
+    # A limit of 0 skips the check: the caller knows the batch side is unbounded
+    # (every day at once), so both sides are shuffled and AQE may still
+    # broadcast the distinct history keys once it has seen their size.
+    bounded = broadcast_limit > 0 and batch_keys.count() <= broadcast_limit
     hist_keys = history.select(*keys).dropna()
     if bounded:
         matched = hist_keys.join(F.broadcast(batch_keys), keys, "left_semi").distinct()

@@ -6,7 +6,7 @@ Each public function here is a job over the stored tables of ``data_dir``
 the session's shared work folder, seeded with the stored history table, so
 the stored tables themselves are never modified.
 
-Reference SQL for DuckDB (tables registered as views under their names)
+Check SQL for DuckDB (tables registered as views under their names)
 sits beside each job as ``<NAME>_SQL``; the tests compare the two.
 """
 
@@ -33,6 +33,10 @@ DAY_OFFSET = {"forum": 0, "news": 1}
 
 FEEDS = ("forum", "news")
 
+# Jobs over every day at once have no size bound on the batch side: plan the
+# difference as a shuffle (see operators.dedup.known_keys).
+ALL_DAYS = 0
+
 # SQL fragment: a row has no null in the seven content columns.
 COMPLETE_SQL = " AND ".join(f"{c} IS NOT NULL" for c in CONTENT_COLUMNS)
 
@@ -101,7 +105,7 @@ def new_rows_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keyed = keyed_batch(latest_batches(spark, data_dir)).drop("landed_at")
     keyed = keyed.select("feed", "batch_key", *[c for c in keyed.columns if c not in ("feed", "batch_key")])
-    return new_rows(keyed, _histories_by_feed(spark, data_dir), keys=("feed", "dup_hash"))
+    return new_rows(keyed, _histories_by_feed(spark, data_dir), keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
 
 
 COUNT_NEW_SQL = f"""
@@ -127,7 +131,7 @@ def count_new(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = latest.withColumn(
         "dup_hash", F.when(~F.col("incomplete"), F.sha2(F.concat("title", "content", "c_content"), 256))
     ).select("feed", "batch_key", "incomplete", "dup_hash")
-    marked = mark_known(keyed, _histories_by_feed(spark, data_dir), keys=("feed", "dup_hash"))
+    marked = mark_known(keyed, _histories_by_feed(spark, data_dir), keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
     return marked.groupBy("feed", "batch_key").agg(
         F.count(F.lit(1)).alias("batch_rows"),
         F.count_if("incomplete").alias("incomplete"),
@@ -271,7 +275,7 @@ def backfill_rows(spark: SparkSession, data_dir: str, histories: DataFrame | Non
     keyed = keyed_batch(latest_batches(spark, data_dir)).drop("landed_at")
     keyed = keyed.select("feed", "batch_key", *[c for c in keyed.columns if c not in ("feed", "batch_key")])
     hist = histories if histories is not None else _histories_by_feed(spark, data_dir)
-    fresh = new_rows(keyed, hist, keys=("feed", "dup_hash"))
+    fresh = new_rows(keyed, hist, keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
     return first_occurrence_rows(fresh, ["batch_key"], ["feed", "dup_hash"])
 
 

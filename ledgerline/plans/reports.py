@@ -3,7 +3,7 @@
 Every report is a function of ``(spark, data_dir)`` returning a DataFrame
 plan over the stored tables; nothing is collected.  "Final batches" are the
 latest landing of each (feed, batch_key).  Beside each report is its
-reference SQL for DuckDB (``<NAME>_SQL``), which the tests compare with.
+check SQL for DuckDB (``<NAME>_SQL``), which the tests compare with.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ..sources.tables import both_histories, daily_batches
 from .loads import COMPLETE_SQL, LATEST_LANDING_SQL, latest_batches
 
 # ---------------------------------------------------------------------------
-# SQL building blocks shared by the reference queries
+# SQL building blocks shared by the check queries
 # ---------------------------------------------------------------------------
 
 # Unicode whitespace (Java White_Space plus U+001C..U+001F) as an RE2 class.

@@ -1,4 +1,4 @@
-"""Batch views and loads agree with their reference SQL, and loads are idempotent."""
+"""Batch views and loads agree with their check SQL, and loads are idempotent."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports over final batches and warehouse tables agree with their reference SQL."""
+"""Reports over final batches and warehouse tables agree with their check SQL."""
 
 from __future__ import annotations
 
