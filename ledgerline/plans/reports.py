@@ -941,3 +941,54 @@ def author_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         "feed", "cohort_week", "weeks_after", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("share")
     )
+
+
+# ---------------------------------------------------------------------------
+# Cross-feed and growth views
+# ---------------------------------------------------------------------------
+
+AUTHOR_FEED_OVERLAP_SQL = f"""
+WITH {LATEST_CTE}, {CMT_CTE},
+a AS (SELECT c_author, count(*) FILTER (WHERE feed = 'forum') AS forum_comments,
+             count(*) FILTER (WHERE feed = 'news') AS news_comments,
+             min(first_key) FILTER (WHERE feed = 'forum') AS first_forum_key,
+             min(first_key) FILTER (WHERE feed = 'news') AS first_news_key
+      FROM cmt GROUP BY c_author)
+SELECT * FROM a WHERE forum_comments > 0 AND news_comments > 0
+"""
+
+
+def author_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors (names compared byte for byte) with comments in both feeds: counts and first day per feed."""
+    cmts = distinct_comments(latest_batches(spark, data_dir))
+    forum, news = F.col("feed") == "forum", F.col("feed") == "news"
+    g = cmts.groupBy("c_author").agg(
+        F.count_if(forum).alias("forum_comments"),
+        F.count_if(news).alias("news_comments"),
+        F.min(F.when(forum, F.col("first_key"))).alias("first_forum_key"),
+        F.min(F.when(news, F.col("first_key"))).alias("first_news_key"),
+    )
+    return g.filter((F.col("forum_comments") > 0) & (F.col("news_comments") > 0))
+
+
+DAILY_NEW_POSTS_SQL = f"""
+WITH {LATEST_CTE}, {CMT_CTE},
+pf AS (SELECT feed, url, min(batch_key) AS first_key FROM latest GROUP BY feed, url),
+fc AS (SELECT c.feed, c.url, count(*) AS n FROM cmt c JOIN pf ON c.feed = pf.feed AND c.url = pf.url
+       WHERE c.first_key = pf.first_key GROUP BY c.feed, c.url)
+SELECT pf.feed, pf.first_key AS batch_key, count(*) AS new_posts, CAST(coalesce(sum(fc.n), 0) AS BIGINT) AS first_day_comments
+FROM pf LEFT JOIN fc ON pf.feed = fc.feed AND pf.url = fc.url
+GROUP BY pf.feed, pf.first_key
+"""
+
+
+def daily_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day: posts first seen that day and the distinct comments they had on it."""
+    latest = latest_batches(spark, data_dir)
+    first = latest.groupBy("feed", "url").agg(F.min("batch_key").alias("first_key"))
+    cmts = distinct_comments(latest)
+    on_first = cmts.join(first, ["feed", "url", "first_key"]).groupBy("feed", "url").agg(F.count(F.lit(1)).alias("_n"))
+    joined = first.join(on_first, ["feed", "url"], "left")
+    return joined.groupBy("feed", F.col("first_key").alias("batch_key")).agg(
+        F.count(F.lit(1)).alias("new_posts"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("first_day_comments")
+    )

@@ -36,6 +36,8 @@ CASES = {
     "hot_key_profile": (r.hot_key_profile, r.HOT_KEY_PROFILE_SQL),
     "thread_growth": (r.thread_growth, r.THREAD_GROWTH_SQL),
     "author_cohort_retention": (r.author_cohort_retention, r.AUTHOR_COHORT_RETENTION_SQL),
+    "author_feed_overlap": (r.author_feed_overlap, r.AUTHOR_FEED_OVERLAP_SQL),
+    "daily_new_posts": (r.daily_new_posts, r.DAILY_NEW_POSTS_SQL),
 }
 
 
