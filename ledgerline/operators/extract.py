@@ -189,9 +189,7 @@ def links_of(parsed: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
         cls = SELECTORS[feed.name].featured_row_class if feed.name in SELECTORS else None
         if cls is not None:
             featured = F.when(F.col("feed") == feed.name, F.lit(cls)).otherwise(featured)
-    kept = listing.withColumn("_featured", featured).withColumn(
-        "_links", F.filter("links", lambda link: ~link["row_class"].eqNullSafe(F.col("_featured")) | F.col("_featured").isNull())
-    )
+    kept = listing.withColumn("_featured", featured).withColumn("_links", drop_featured("links", F.col("_featured")))
     exploded = kept.select(
         "page_id", "feed", F.col("url").alias("listing_url"), "fetched_at", F.posexplode("_links").alias("_pos", "_link"),
         origin.alias("_origin"),
@@ -202,9 +200,39 @@ def links_of(parsed: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
     )
 
 
+def drop_featured(links: str | F.Column, featured: F.Column) -> F.Column:
+    """Listing rows whose class is exactly ``featured`` removed; rows with no class or other classes stay."""
+    return F.filter(links, lambda link: featured.isNull() | ~link["row_class"].eqNullSafe(featured))
+
+
+def valid_posts(parsed: DataFrame) -> DataFrame:
+    """Detail pages that hold their title, date and body elements (the others are bad pages)."""
+    return parsed.filter(~F.col("is_listing") & F.col("has_title") & F.col("has_date") & F.col("has_body"))
+
+
+def complete_item(item: F.Column) -> F.Column:
+    """A comment item carries author, date and text."""
+    return item["c_author"].isNotNull() & item["c_datetime"].isNotNull() & item["c_content"].isNotNull()
+
+
+def valid_comments(exploded: DataFrame, item: str = "_item") -> DataFrame:
+    """Comment rows whose item has all three fields; siblings of a skipped item stay."""
+    return exploded.filter(complete_item(F.col(item)))
+
+
+def flatten_comments(posts: DataFrame, keys=()) -> DataFrame:
+    """The post columns repeated on each complete comment of the post (positions dropped)."""
+    items = posts.select(*keys, "title", "url", "datetime", "content", F.explode("items").alias("_item"))
+    return valid_comments(items).select(
+        *keys, "title", "url", "datetime", "content",
+        F.col("_item.c_author").alias("c_author"), F.col("_item.c_datetime").alias("c_datetime"),
+        F.col("_item.c_content").alias("c_content"),
+    )
+
+
 def posts_of(parsed: DataFrame) -> DataFrame:
     """One post row per detail page holding its title, date and body elements."""
-    details = parsed.filter(~F.col("is_listing") & F.col("has_title") & F.col("has_date") & F.col("has_body"))
+    details = valid_posts(parsed)
     forum_date = strip_space(last_segment("datetime_raw"))
     datetime = F.when(F.col("feed") == "forum", forum_date).otherwise(F.col("datetime_raw"))
     return details.select(
@@ -218,8 +246,7 @@ def comments_of(posts: DataFrame) -> DataFrame:
     exploded = posts.select(
         "page_id", "feed", "fetched_at", "url", F.posexplode("items").alias("_pos", "_item")
     )
-    whole = F.col("_item.c_author").isNotNull() & F.col("_item.c_datetime").isNotNull() & F.col("_item.c_content").isNotNull()
-    return exploded.filter(whole).select(
+    return valid_comments(exploded).select(
         "page_id", "feed", "fetched_at", (F.col("_pos") + 1).cast("int").alias("position"), "url",
         F.col("_item.c_author").alias("c_author"), F.col("_item.c_datetime").alias("c_datetime"),
         F.col("_item.c_content").alias("c_content"),
