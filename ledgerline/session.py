@@ -78,27 +78,32 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of ``spark``'s cluster.
 
-    Zips the package into the shared work folder and adds it with
-    ``addPyFile`` (once per SparkContext).  Clusters that install the
-    package on every node do not need this.
+    Zips the package in memory, writes the archive to the shared work folder
+    through the Hadoop FileSystem API (so any shared filesystem works) and
+    adds it with ``addPyFile`` (once per SparkContext).  Clusters that install
+    the package on every node do not need this.
     """
+    import io
     import os
     import zipfile
 
     sc = spark.sparkContext
-    key = "ledgerline.shipped"
-    if sc.getLocalProperty(key) == "1" or getattr(sc, "_ledgerline_shipped", False):
+    if getattr(sc, "_ledgerline_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_folder(spark, "library")
-    local = target.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "ledgerline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    target = f"{work_folder(spark, 'library')}/ledgerline.zip"
+    fs, path = hadoop_fs(spark, target)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(str(path))
     sc._ledgerline_shipped = True
