@@ -33,15 +33,3 @@ def latest_landing(batches: DataFrame, feed: str | None = None, batch_key: str |
     if feed is not None and batch_key is not None and result.isEmpty():
         raise LookupError(f"no landed batch for feed {feed!r} and batch key {batch_key!r}")
     return result
-
-
-def landing_order(df: DataFrame) -> DataFrame:
-    """Landings of ``df`` with their position in load order (landed_at, feed, batch_key).
-
-    The result has one row per landing, a small table even over years of days.
-    """
-    from pyspark.sql import Window
-
-    landings = df.select(*LANDING).distinct()
-    w = Window.orderBy("landed_at", "feed", "batch_key")
-    return landings.withColumn("landing_seq", F.row_number().over(w))
