@@ -1,0 +1,6 @@
+"""Structured Streaming over landed batch files.
+
+* ``landings``   the landing folder as a stream and the run-until-caught-up trigger
+* ``recurring``  the recurring warehouse load, one landing at a time, restartable
+* ``activity``   running per-post totals, hot-thread alerts and first-seen authors
+"""
