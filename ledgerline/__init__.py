@@ -11,4 +11,16 @@ only when the hash is new.  Every step is a DataFrame plan; the packages are:
 * ``streaming``  Structured Streaming loads and running totals over landings
 """
 
+import sys
+
+# Executor-side Python (the page parser, NFC, heavy-hitter summaries) travels with
+# each task by value, so workers need no installed copy of this package;
+# session.ship_library switches back to by-reference once workers can import it.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -8,6 +8,7 @@ picks a machine-local folder itself.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -107,3 +108,11 @@ def ship_library(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(str(path))
     sc._ledgerline_shipped = True
+    # Workers can now import the package: send its functions by reference again,
+    # which keeps every task's pickled closure small.
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.unregister_pickle_by_value(sys.modules["ledgerline"])
+    except (ImportError, AttributeError, ValueError, KeyError):
+        pass
