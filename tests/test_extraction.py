@@ -164,3 +164,27 @@ def test_daily_run_appends_once(spark, page_dir, tmp_path):
     assert again.counts == {"forum": 0, "news": 0}
     missing = spark.read.parquet(str(tmp_path / "bad_pages")).collect()
     assert [(r["page_id"], r["reason"]) for r in missing] == [(3, "no_body")]
+
+
+def test_rebuild_all_days_matches_single_day_builds(spark, tmp_path_factory):
+    d = str(tmp_path_factory.mktemp("pages2"))
+    day2 = DAY + dt.timedelta(days=1)
+    pages = _pages() + [
+        (11, "forum", "https://forum.example/list?code=a&page=1", day2, 200, FORUM_LISTING),
+        (12, "forum", "https://forum.example/1", day2, 200, FORUM_POST.replace("hi<br/>there", "hi again")),
+        # A news listing of the wrong date: its links belong to no batch of this run day.
+        (13, "news", "https://news.example/latest?date=20240101&page=1", day2, 200, NEWS_LISTING),
+        (14, "news", "https://news.example/1", day2, 200, NEWS_ARTICLE),
+    ]
+    spark.createDataFrame(pages, CRAWLED_PAGES).write.parquet(f"{d}/crawled_pages.parquet")
+    spark.createDataFrame(FEED_ROWS, FEEDS).write.parquet(f"{d}/feeds.parquet")
+    rebuilt = Counter(tuple(r) for r in builds.rebuild_batches_from_pages(spark, d, root=str(tmp_path_factory.mktemp("rb"))).collect())
+    expected = Counter()
+    for run_date in (dt.date(2024, 2, 17), dt.date(2024, 2, 18)):
+        for feed, fn in (("forum", builds.forum_batch_build), ("news", builds.news_batch_build)):
+            key = (run_date - dt.timedelta(days=1 if feed == "news" else 0)).strftime("%Y%m%d")
+            for r in fn(spark, d, run_date, root=str(tmp_path_factory.mktemp("one"))).collect():
+                expected[(feed, key, *tuple(r))] += 1
+    assert rebuilt == expected
+    assert ("forum", "20240218", "Full title", "https://forum.example/1", "2024.02.17 09:12", "onetwo", "ann", "24.02.17 10:00", "hi again") in rebuilt
+    assert not [k for k in rebuilt if k[0] == "news" and k[1] == "20240217"]
