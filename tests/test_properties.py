@@ -67,3 +67,11 @@ def test_load_twice_appends_nothing_and_never_a_known_hash(spark, rows, parts):
     assert load_rows(batch, wh).count == 0
     expected = Counter(tuple(r) for r in new_rows(keyed_batch(spark.createDataFrame(rows, BATCH)), spark.createDataFrame([(h,) for h in known], "dup_hash string")).select(*WAREHOUSE_COLUMNS).collect())
     assert Counter(tuple(r) for r in first.rows.collect()) == expected
+
+
+def test_union_links_keeps_duplicates(spark):
+    from ledgerline.operators.threads import union_links
+
+    a = spark.createDataFrame([("u1",), ("u2",)], "url string")
+    b = spark.createDataFrame([("u1",)], "url string")
+    assert Counter(r["url"] for r in union_links(a, b, b).collect()) == Counter({"u1": 3, "u2": 1})
