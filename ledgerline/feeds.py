@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .sources.tables import read_table
@@ -102,7 +102,3 @@ def is_listing(feeds: dict[str, Feed], feed_col: str = "feed", url_col: str = "u
             starts = starts | F.col(url_col).startswith(prefix)
         cond = cond | ((F.col(feed_col) == feed.name) & starts)
     return cond
-
-
-def feeds_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feeds")

@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import batch_key as batch_key_of
 from ..operators.dedup import BROADCAST_KEYS_LIMIT, drop_incomplete, is_incomplete, keyed_batch, mark_known, new_rows
 from ..operators.landing import latest_landing
 from ..schemas import CONTENT_COLUMNS, WAREHOUSE, WAREHOUSE_COLUMNS
 from ..session import work_folder
-from ..sources.tables import both_histories, daily_batches, history, table_path
-from ..sources.warehouse import ParquetWarehouse, Warehouse, stage
+from ..sources.tables import both_histories, daily_batches, table_path
+from ..sources.warehouse import ParquetWarehouse, Warehouse
 
 # Days between the run day and the batch key of each feed.
 DAY_OFFSET = {"forum": 0, "news": 1}
@@ -335,7 +334,3 @@ def backfill_load(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def batch_key_column(run_date: dt.date, feed: str):
-    return batch_key_of(F.lit(run_date), DAY_OFFSET[feed])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.functions import batch_key, dedup_text, dup_hash, last_segment, parse_display_time, remove_newlines, strip_space
 from ledgerline.plans.loads import load_rows
