@@ -992,3 +992,51 @@ def daily_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.groupBy("feed", F.col("first_key").alias("batch_key")).agg(
         F.count(F.lit(1)).alias("new_posts"), F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("first_day_comments")
     )
+
+
+WEEKLY_POST_DIGEST_SQL = f"""
+WITH {LATEST_CTE}, {CMT_CTE},
+pf AS (SELECT feed, url, min(batch_key) AS first_key FROM latest GROUP BY feed, url),
+cur AS (SELECT feed, url, title FROM (
+          SELECT *, row_number() OVER (PARTITION BY feed, url
+                                       ORDER BY batch_key DESC, content DESC, title DESC, datetime DESC NULLS LAST) AS rk
+          FROM latest WHERE title IS NOT NULL AND content IS NOT NULL) WHERE rk = 1),
+cc AS (SELECT feed, url, count(*) AS n FROM cmt GROUP BY feed, url),
+ac AS (SELECT feed, url, c_author, count(*) AS n FROM cmt GROUP BY feed, url, c_author),
+top AS (SELECT feed, url, c_author, n FROM (
+          SELECT *, row_number() OVER (PARTITION BY feed, url ORDER BY n DESC, c_author) AS rk FROM ac) WHERE rk = 1)
+SELECT pf.feed, {_sql_week('pf.first_key')} AS week, pf.url, cur.title, coalesce(cc.n, 0) AS comments,
+       top.c_author AS top_commenter, top.n AS top_commenter_comments
+FROM pf
+LEFT JOIN cur ON pf.feed = cur.feed AND pf.url = cur.url
+LEFT JOIN cc ON pf.feed = cc.feed AND pf.url = cc.url
+LEFT JOIN top ON pf.feed = top.feed AND pf.url = top.url
+"""
+
+
+def weekly_post_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts by the week they were first seen: current title, distinct comments and the top commenter.
+
+    The top commenter is the author with the most distinct comments on the
+    post (ties by name in binary order); the per-post ranking keeps one row
+    per post before any shuffle, however many authors a busy thread has.
+    """
+    latest = latest_batches(spark, data_dir)
+    first = latest.groupBy("feed", "url").agg(F.min("batch_key").alias("first_key"))
+    titles = current_posts(latest).select("feed", "url", "title")
+    cmts = distinct_comments(latest)
+    counts = cmts.groupBy("feed", "url").agg(F.count(F.lit(1)).alias("comments"))
+    per_author = cmts.groupBy("feed", "url", "c_author").agg(F.count(F.lit(1)).alias("_n"))
+    top = top_n(per_author, ["feed", "url"], [F.desc("_n"), F.asc("c_author")], 1).select(
+        "feed", "url", F.col("c_author").alias("top_commenter"), F.col("_n").alias("top_commenter_comments")
+    )
+    out = first.join(titles, ["feed", "url"], "left").join(counts, ["feed", "url"], "left").join(top, ["feed", "url"], "left")
+    return out.select(
+        "feed",
+        week_start(key_to_date("first_key")).alias("week"),
+        "url",
+        "title",
+        F.coalesce("comments", F.lit(0)).cast("long").alias("comments"),
+        "top_commenter",
+        "top_commenter_comments",
+    )

@@ -38,6 +38,7 @@ CASES = {
     "author_cohort_retention": (r.author_cohort_retention, r.AUTHOR_COHORT_RETENTION_SQL),
     "author_feed_overlap": (r.author_feed_overlap, r.AUTHOR_FEED_OVERLAP_SQL),
     "daily_new_posts": (r.daily_new_posts, r.DAILY_NEW_POSTS_SQL),
+    "weekly_post_digest": (r.weekly_post_digest, r.WEEKLY_POST_DIGEST_SQL),
 }
 
 
