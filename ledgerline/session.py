@@ -38,11 +38,17 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (the context's checkpoint folder).
 
-    Raises when it is absent: without a shared folder a job that stages data
-    cannot survive the loss of the machine that wrote it.
+    Raises when it is absent on a cluster: without a shared folder a job that
+    stages data cannot survive the loss of the machine that wrote it.  In
+    local mode a new local folder is used.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # One machine runs every task in local mode, so its own folder is shared by all of them.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="ledgerline-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     if sc.getCheckpointDir() is None:
