@@ -334,3 +334,45 @@ def backfill_load(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+BACKFILL_SUMMARY_SQL = f"""
+WITH latest AS ({LATEST_LANDING_SQL}),
+f AS (SELECT feed, batch_key, NOT ({COMPLETE_SQL}) AS incomplete,
+             CASE WHEN {COMPLETE_SQL} THEN sha256(title || content || c_content) END AS dup_hash FROM latest),
+hist AS (SELECT DISTINCT 'forum' AS feed, dup_hash FROM forum_history UNION SELECT DISTINCT 'news', dup_hash FROM news_history),
+firsts AS (SELECT feed, dup_hash, min(batch_key) AS first_key FROM f WHERE NOT incomplete GROUP BY feed, dup_hash),
+marked AS (SELECT f.*, h.dup_hash IS NOT NULL AS in_history, fi.first_key
+           FROM f LEFT JOIN hist h ON f.feed = h.feed AND f.dup_hash = h.dup_hash
+           LEFT JOIN firsts fi ON f.feed = fi.feed AND f.dup_hash = fi.dup_hash)
+SELECT feed, batch_key, count(*) AS batch_rows,
+       count(*) FILTER (WHERE incomplete) AS incomplete,
+       count(*) FILTER (WHERE NOT incomplete AND in_history) AS known_before,
+       count(*) FILTER (WHERE NOT incomplete AND NOT in_history AND first_key < batch_key) AS loaded_earlier,
+       count(*) FILTER (WHERE NOT incomplete AND NOT in_history AND first_key = batch_key) AS appended
+FROM marked GROUP BY feed, batch_key
+"""
+
+
+def backfill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, what a day-by-day catch-up would do with the final batch.
+
+    batch_rows = incomplete + known_before (hash already in history)
+    + loaded_earlier (hash appended for an earlier day of the catch-up) + appended.
+    Nothing is written; ``backfill_load`` performs the load.
+    """
+    latest = latest_batches(spark, data_dir).withColumn("incomplete", is_incomplete())
+    keyed = latest.withColumn(
+        "dup_hash", F.when(~F.col("incomplete"), F.sha2(F.concat("title", "content", "c_content"), 256))
+    ).select("feed", "batch_key", "incomplete", "dup_hash")
+    marked = mark_known(keyed, _histories_by_feed(spark, data_dir), keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
+    firsts = keyed.filter(~F.col("incomplete")).groupBy("feed", "dup_hash").agg(F.min("batch_key").alias("_first"))
+    marked = marked.join(firsts, ["feed", "dup_hash"], "left")
+    fresh = ~F.col("incomplete") & ~F.col("known")
+    return marked.groupBy("feed", "batch_key").agg(
+        F.count(F.lit(1)).alias("batch_rows"),
+        F.count_if("incomplete").alias("incomplete"),
+        F.count_if(~F.col("incomplete") & F.col("known")).alias("known_before"),
+        F.count_if(fresh & (F.col("_first") < F.col("batch_key"))).alias("loaded_earlier"),
+        F.count_if(fresh & (F.col("_first") == F.col("batch_key"))).alias("appended"),
+    )

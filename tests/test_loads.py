@@ -20,8 +20,9 @@ DIRS = ["sf0.01", "odd"]
         (loads.new_rows_all_days, loads.NEW_ROWS_SQL),
         (loads.count_new, loads.COUNT_NEW_SQL),
         (loads.backfill_rows, loads.BACKFILL_LOAD_SQL),
+        (loads.backfill_summary, loads.BACKFILL_SUMMARY_SQL),
     ],
-    ids=["latest_landing", "drop_incomplete", "keyed_batch", "new_rows", "count_new", "backfill_rows"],
+    ids=["latest_landing", "drop_incomplete", "keyed_batch", "new_rows", "count_new", "backfill_rows", "backfill_summary"],
 )
 def test_view_matches_sql(spark, data_root, sub, job, sql):
     data_dir = f"{data_root}/{sub}"
@@ -46,6 +47,8 @@ def test_backfill_appends_day_by_day_and_rerun_appends_nothing(spark, data_root)
     out = loads.backfill_load(spark, data_dir, whs)
     assert_same(out.select(*out.columns), duck(data_dir), loads.BACKFILL_LOAD_SQL)
     before = {f: wh.read().count() for f, wh in whs.items()}
+    summary = loads.backfill_summary(spark, data_dir).groupBy().sum("appended").first()[0]
+    assert summary == out.count()
     again = loads.backfill_load(spark, data_dir, whs)
     assert again.count() == 0
     assert {f: wh.read().count() for f, wh in whs.items()} == before
