@@ -136,7 +136,10 @@ class JdbcWarehouse(Warehouse):
 
     def read(self) -> DataFrame:
         # Spark creates the columns as quoted identifiers, so the split quotes them too.
-        predicates = [f"\"dup_hash\" LIKE '{d}%'" for d in HEX_DIGITS] + ['"dup_hash" IS NULL']
+        # The parts are disjoint and cover every row: one per leading hex digit, nulls,
+        # and anything else.
+        by_digit = [f"\"dup_hash\" LIKE '{d}%'" for d in HEX_DIGITS]
+        predicates = by_digit + ['"dup_hash" IS NULL', f"NOT ({' OR '.join(by_digit)})"]
         try:
             df = self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self.properties)
         except Exception as exc:  # the JDBC driver reports a missing table in its own words

@@ -21,11 +21,19 @@ from ..schemas import DAILY_BATCHES
 from ..session import path_exists
 
 
-def landing_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    """The landed batch rows of ``folder`` as a streaming DataFrame (files matching ``file_glob``)."""
+def landing_stream(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The landed batch rows of ``folder`` as a streaming DataFrame (files matching ``file_glob``).
+
+    ``max_files_per_trigger`` bounds each micro-batch when a large backlog of
+    landing files is waiting; by default every waiting file is taken at once.
+    """
     reader = spark.readStream.schema(DAILY_BATCHES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 

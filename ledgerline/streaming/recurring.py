@@ -81,9 +81,10 @@ class RecurringLoad:
             .parquet(self.log)
         )
 
-    def run(self, folder: str, file_glob: str | None = None) -> None:
+    def run(self, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
         """Load every landing in ``folder`` not loaded before, then stop."""
-        run_available(landing_stream(self.spark, folder, file_glob), f"{self.root}/checkpoint", self.load_micro_batch)
+        stream = landing_stream(self.spark, folder, file_glob, max_files_per_trigger)
+        run_available(stream, f"{self.root}/checkpoint", self.load_micro_batch)
 
     def appended(self) -> DataFrame:
         return read_if_exists(self.spark, self.log, APPENDED).select(*OUTPUT_COLUMNS)

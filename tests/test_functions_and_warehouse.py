@@ -113,6 +113,10 @@ def test_jdbc_warehouse_in_memory_derby(spark):
     wh.append(spark.read.schema(WAREHOUSE).parquet(root))
     _check_edge_load(spark, wh)
     assert wh.read().count() == 5
+    # A made-up row with a malformed key still reads back through the split read.
+    odd = spark.createDataFrame([("X-not-a-hash", "t", "u", "d", "b", "a", "x", "q", "tbq")], WAREHOUSE)
+    odd.write.mode("append").jdbc(wh.url, wh.table, properties=wh.properties)
+    assert wh.read().count() == 6
 
 
 def test_batch_and_url_list_round_trips(spark):
