@@ -229,8 +229,8 @@ WITH v AS (
   UNION
   SELECT DISTINCT feed, 'c_datetime' AS field, c_datetime AS text FROM daily_batches WHERE c_datetime IS NOT NULL)
 SELECT feed, field, text,
-       CASE WHEN field = 'datetime' THEN {_sql_wall_time('feed', 'datetime', 'text')}
-            ELSE {_sql_wall_time('feed', 'c_datetime', 'text')} END - INTERVAL 9 HOUR AS ts
+       timezone('UTC', CASE WHEN field = 'datetime' THEN {_sql_wall_time('feed', 'datetime', 'text')}
+                            ELSE {_sql_wall_time('feed', 'c_datetime', 'text')} END - INTERVAL 9 HOUR) AS ts
 FROM v
 """
 
@@ -377,7 +377,8 @@ t AS (SELECT feed, c_author, url, {_sql_wall_time('feed', 'c_datetime', 'c_datet
 o AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session
       FROM t WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY feed, c_author ORDER BY ts)),
 s AS (SELECT *, sum(new_session) OVER (PARTITION BY feed, c_author ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
-SELECT feed, c_author, min(ts) AS "start", max(ts) AS "end", count(*) AS comments, count(DISTINCT url) AS posts
+SELECT feed, c_author, timezone('UTC', min(ts)) AS "start", timezone('UTC', max(ts)) AS "end",
+       count(*) AS comments, count(DISTINCT url) AS posts
 FROM s GROUP BY feed, c_author, sid
 """
 
