@@ -188,3 +188,8 @@ def test_rebuild_all_days_matches_single_day_builds(spark, tmp_path_factory):
     assert rebuilt == expected
     assert ("forum", "20240218", "Full title", "https://forum.example/1", "2024.02.17 09:12", "onetwo", "ann", "24.02.17 10:00", "hi again") in rebuilt
     assert not [k for k in rebuilt if k[0] == "news" and k[1] == "20240217"]
+
+
+def test_url_list_of_a_day_without_pages_is_empty(spark, page_dir, tmp_path):
+    assert builds.forum_url_list(spark, page_dir, dt.date(2023, 1, 1), root=str(tmp_path)).count() == 0
+    assert builds.news_url_list(spark, page_dir, dt.date(2023, 1, 1), root=str(tmp_path / "n")).count() == 0
