@@ -193,3 +193,12 @@ def test_rebuild_all_days_matches_single_day_builds(spark, tmp_path_factory):
 def test_url_list_of_a_day_without_pages_is_empty(spark, page_dir, tmp_path):
     assert builds.forum_url_list(spark, page_dir, dt.date(2023, 1, 1), root=str(tmp_path)).count() == 0
     assert builds.news_url_list(spark, page_dir, dt.date(2023, 1, 1), root=str(tmp_path / "n")).count() == 0
+
+
+def test_build_and_run_of_an_empty_day(spark, page_dir, tmp_path):
+    assert builds.forum_batch_build(spark, page_dir, dt.date(2023, 1, 1), root=str(tmp_path)).count() == 0
+    from ledgerline.plans.loads import default_warehouse
+
+    whs = {f: default_warehouse(spark, page_dir, f) for f in ("forum", "news")}
+    run = builds.run_day(spark, page_dir, dt.date(2023, 1, 1), whs, root=str(tmp_path / "r"))
+    assert run.counts == {"forum": 0, "news": 0}
