@@ -186,3 +186,40 @@ def test_post_activity_restart_does_not_double_count(spark, data_root):
     before = sorted(map(tuple, job.totals().collect()), key=str)
     job.run(src, "daily_batches.parquet")
     assert sorted(map(tuple, job.totals().collect()), key=str) == before
+
+
+def test_recurring_load_one_file_per_micro_batch_and_replay(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    folder = work_folder(spark, "landing-files").removeprefix("file:")
+    batches = spark.read.parquet(f"{src}/daily_batches.parquet")
+    times = sorted(r[0] for r in batches.select("landed_at").distinct().collect())
+    cuts = [times[0], times[len(times) // 3], times[2 * len(times) // 3], None]
+    for i in range(3):
+        part = batches.filter(F.col("landed_at") >= cuts[i])
+        if cuts[i + 1] is not None:
+            part = part.filter(F.col("landed_at") < cuts[i + 1])
+        part.coalesce(1).write.parquet(f"{folder}/tmp{i}")
+        for name in os.listdir(f"{folder}/tmp{i}"):
+            if name.endswith(".parquet"):
+                os.makedirs(f"{folder}/landings", exist_ok=True)
+                shutil.copy(f"{folder}/tmp{i}/{name}", f"{folder}/landings/{i}-{name}")
+    seeds = {f: f"{src}/{f}_history.parquet" for f in ("forum", "news")}
+    job = RecurringLoad(spark, work_folder(spark, "recurring-files"), seeds)
+    job.run(f"{folder}/landings", max_files_per_trigger=1)
+    assert_same(job.appended(), duck(src), RECURRING_LOAD_SQL)
+    # Replaying the last micro-batch (as after a crash before its offset was committed) changes nothing.
+    last = batches.filter(F.col("landed_at") >= cuts[2])
+    job.load_micro_batch(last, 2)
+    assert_same(job.appended(), duck(src), RECURRING_LOAD_SQL)
+
+
+def test_post_activity_replay_is_idempotent(spark, data_root):
+    src = f"{data_root}/sf0.01"
+    batches = spark.read.parquet(f"{src}/daily_batches.parquet")
+    job = PostActivity(spark, work_folder(spark, "activity-replay"), threshold=5)
+    job.process(batches, 0)
+    totals, alerts = sorted(map(tuple, job.totals().collect()), key=str), sorted(map(tuple, job.alerts().collect()), key=str)
+    job.process(batches, 0)
+    assert sorted(map(tuple, job.totals().collect()), key=str) == totals
+    assert sorted(map(tuple, job.alerts().collect()), key=str) == alerts
+    assert alerts
