@@ -61,3 +61,18 @@ def test_intake_read_fails_on_wrong_type(spark):
     spark.createDataFrame(rows, ",".join(f"{c} string" for c in DAILY_BATCHES.fieldNames())).write.parquet(f"{d}/daily_batches.parquet")
     with pytest.raises(Exception):
         builds.batch_intake_report(spark, d).collect()
+
+
+def test_intake_quarantines_incomplete_rows(spark, data_root):
+    from tests.oracle import duck
+
+    d = f"{data_root}/odd"
+    target = work_folder(spark, "quarantine")
+    report = builds.batch_intake_report(spark, d, quarantine=target).collect()
+    quarantined = spark.read.parquet(target)
+    want = duck(d).sql(
+        "SELECT count(*) FROM daily_batches WHERE title IS NULL OR url IS NULL OR datetime IS NULL OR content IS NULL "
+        "OR c_author IS NULL OR c_datetime IS NULL OR c_content IS NULL"
+    ).fetchall()[0][0]
+    assert quarantined.count() == want == sum(r["incomplete_rows"] for r in report)
+    assert {"feed", "batch_key", "landed_at"} <= set(quarantined.columns)
