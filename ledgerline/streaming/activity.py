@@ -71,7 +71,15 @@ class PostActivity:
         self.alerts_path = f"{self.root}/alerts"
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        _post_partials(rows).write.mode("overwrite").parquet(f"{self.partials}/batch={batch_id}")
+        # Partials are partitioned by feed and day, so combining the landings this
+        # micro-batch touched reads only those days' folders (the semi-join
+        # on the partition columns prunes the rest).
+        (
+            _post_partials(rows)
+            .write.mode("overwrite")
+            .partitionBy("feed", "batch_key")
+            .parquet(f"{self.partials}/batch={batch_id}")
+        )
         touched = rows.select("feed", "batch_key", "landed_at").distinct()
         partials = read_if_exists(self.spark, self.partials, POST_PARTIALS)
         current = partials.join(touched, ["feed", "batch_key", "landed_at"], "left_semi")
