@@ -27,6 +27,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024, cores: int | None = None) -> dict[str, str]:
+    """Partition sizing for a job reading ``input_bytes``: splits and shuffle partitions of ~``partition_bytes``.
+
+    Shuffle partitions start at one per ``partition_bytes`` of input (at least
+    twice the cores, when given) and AQE coalesces the small ones and splits
+    skewed ones at run time, so every task's share fits executor memory.
+    """
+    partitions = max(1, -(-input_bytes // partition_bytes))
+    if cores:
+        partitions = max(partitions, 2 * cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "ledgerline", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.master(master).appName(app_name)

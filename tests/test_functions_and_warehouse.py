@@ -134,3 +134,11 @@ def test_batch_and_url_list_round_trips(spark):
     assert sorted(r["url"] for r in read_url_list(spark, root + "/urls", "forum", "20240217").collect()) == sorted(
         r["url"] for r in urls.collect()
     )
+
+
+def test_scale_conf_sizes_partitions():
+    from ledgerline.session import scale_conf
+
+    conf = scale_conf(100 * 2**40)
+    assert conf["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 * 2**20))
+    assert scale_conf(10, cores=8)["spark.sql.shuffle.partitions"] == "16"
