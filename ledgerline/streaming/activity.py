@@ -50,6 +50,16 @@ ALERTS = T.StructType(
     ]
 )
 
+# Landings seen by each micro-batch.
+LANDING_INDEX = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("batch_key", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("batch", T.IntegerType()),
+    ]
+)
+
 # Alerts as stored: one folder per micro-batch that raised them.
 ALERTS_BY_BATCH = T.StructType(ALERTS.fields + [T.StructField("batch", T.IntegerType())])
 
@@ -68,27 +78,36 @@ class PostActivity:
         self.root = root.rstrip("/")
         self.threshold = threshold
         self.partials = f"{self.root}/partials"
+        self.index = f"{self.root}/landings"
         self.alerts_path = f"{self.root}/alerts"
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        # Partials are partitioned by feed and day, so combining the landings this
-        # micro-batch touched reads only those days' folders (the semi-join
-        # on the partition columns prunes the rest).
-        (
-            _post_partials(rows)
-            .write.mode("overwrite")
-            .partitionBy("feed", "batch_key")
-            .parquet(f"{self.partials}/batch={batch_id}")
-        )
+        partials = _post_partials(rows)
+        partials.write.mode("overwrite").parquet(f"{self.partials}/batch={batch_id}")
         touched = rows.select("feed", "batch_key", "landed_at").distinct()
-        partials = read_if_exists(self.spark, self.partials, POST_PARTIALS)
-        current = partials.join(touched, ["feed", "batch_key", "landed_at"], "left_semi")
+        # A tiny index (one row per landing per micro-batch) tells which earlier
+        # micro-batches hold rows of the landings touched now; only their
+        # partials are read, however long the stream has run.
+        touched.write.mode("overwrite").parquet(f"{self.index}/batch={batch_id}")
+        index = read_if_exists(self.spark, self.index, LANDING_INDEX)
+        earlier = [
+            r["batch"]
+            for r in index.filter(F.col("batch") < batch_id)
+            .join(touched, ["feed", "batch_key", "landed_at"], "left_semi")
+            .select("batch")
+            .distinct()
+            .collect()
+        ]
+        paths = [f"{self.partials}/batch={b}" for b in [*earlier, batch_id]]
+        current = self.spark.read.schema(POST_PARTIALS).parquet(*paths).join(
+            touched, ["feed", "batch_key", "landed_at"], "left_semi"
+        )
         per_url = current.groupBy("feed", "batch_key", "landed_at", "url").agg(F.sum("rows").alias("rows"))
         totals = per_url.groupBy("feed", "batch_key", "landed_at").agg(F.sum("rows").alias("_total"))
         hot = per_url.filter(F.col("rows") >= self.threshold).join(totals, ["feed", "batch_key", "landed_at"])
         hot = hot.select("feed", "batch_key", "landed_at", "url", F.col("rows").cast("long"), (F.col("rows") / F.col("_total")).alias("share"))
-        earlier = read_if_exists(self.spark, self.alerts_path, ALERTS_BY_BATCH).filter(F.col("batch") < batch_id)
-        new = hot.join(earlier, ["feed", "batch_key", "landed_at", "url"], "left_anti")
+        raised = read_if_exists(self.spark, self.alerts_path, ALERTS_BY_BATCH).filter(F.col("batch") < batch_id)
+        new = hot.join(raised, ["feed", "batch_key", "landed_at", "url"], "left_anti")
         new.write.mode("overwrite").parquet(f"{self.alerts_path}/batch={batch_id}")
 
     def run(self, folder: str, file_glob: str | None = None) -> None:

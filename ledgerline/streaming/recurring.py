@@ -9,9 +9,8 @@ loaded too, when they arrive.
 Within one micro-batch the landings are taken in (landed_at, batch_key)
 order per feed: a row is kept when its landing is the first holding its
 hash, which is what loading them one by one gives.  The kept rows are
-appended to the warehouse log partitioned by feed, batch key and landing
-time, with dynamic partition overwrite; a replayed micro-batch reads history
-without its own landings and rewrites the same partitions.
+appended to the warehouse log as one folder per micro-batch; a replayed
+micro-batch reads history without its own folder and rewrites it.
 """
 
 from __future__ import annotations
@@ -27,16 +26,16 @@ from ..session import path_exists, work_folder
 from ..sources.tables import table_path
 from .landings import landing_stream, read_if_exists, run_available
 
-# The warehouse log: appended rows with their landing.
+# The warehouse log: appended rows with their landing, one folder per micro-batch.
 APPENDED = T.StructType(
     [
+        T.StructField("feed", T.StringType()),
+        T.StructField("batch_key", T.StringType()),
         T.StructField("landed_at", T.TimestampType()),
         T.StructField("dup_hash", T.StringType()),
         *[T.StructField(c, T.StringType()) for c in CONTENT_COLUMNS],
         T.StructField("concatenated", T.StringType()),
-        T.StructField("feed", T.StringType()),
-        T.StructField("batch_key", T.StringType()),
-        T.StructField("landed_us", T.LongType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 
@@ -52,15 +51,15 @@ class RecurringLoad:
         self.seed_histories = seed_histories
         self.log = f"{self.root}/appended"
 
-    def history(self, exclude: DataFrame | None = None) -> DataFrame:
-        """(feed, dup_hash) of the seed tables and every landing loaded so far, less ``exclude`` landings."""
+    def history(self, before_batch: int | None = None) -> DataFrame:
+        """(feed, dup_hash) of the seed tables and of the landings loaded by earlier micro-batches."""
         parts = []
         for feed, path in self.seed_histories.items():
             if path_exists(self.spark, path):
                 parts.append(self.spark.read.schema(WAREHOUSE).parquet(path).select(F.lit(feed).alias("feed"), "dup_hash"))
         log = read_if_exists(self.spark, self.log, APPENDED)
-        if exclude is not None:
-            log = log.join(exclude, ["feed", "batch_key", "landed_us"], "left_anti")
+        if before_batch is not None:
+            log = log.filter(F.col("batch") < before_batch)
         parts.append(log.select("feed", "dup_hash"))
         out = parts[0]
         for p in parts[1:]:
@@ -68,18 +67,15 @@ class RecurringLoad:
         return out
 
     def load_micro_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.withColumn("landed_us", F.unix_micros("landed_at"))
-        landings = rows.select("feed", "batch_key", "landed_us").distinct()
+        """Append the micro-batch's new rows as the folder of this micro-batch.
+
+        A replay of the same micro-batch reads history without its own folder
+        and replaces that folder, so it appends exactly what the first attempt did.
+        """
         keyed = keyed_batch(rows)
-        fresh = new_rows(keyed, self.history(exclude=landings), keys=("feed", "dup_hash"))
+        fresh = new_rows(keyed, self.history(before_batch=batch_id), keys=("feed", "dup_hash"))
         kept = first_occurrence_rows(fresh, ["landed_at", "batch_key"], ["feed", "dup_hash"])
-        (
-            kept.select(*[f.name for f in APPENDED.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed", "batch_key", "landed_us")
-            .parquet(self.log)
-        )
+        kept.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
 
     def run(self, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
         """Load every landing in ``folder`` not loaded before, then stop."""
