@@ -76,3 +76,13 @@ def test_intake_quarantines_incomplete_rows(spark, data_root):
     ).fetchall()[0][0]
     assert quarantined.count() == want == sum(r["incomplete_rows"] for r in report)
     assert {"feed", "batch_key", "landed_at"} <= set(quarantined.columns)
+
+
+def test_command_line_runs_a_report_and_a_load(spark, data_root):
+    from ledgerline.__main__ import main
+
+    d = f"{data_root}/sf0.01"
+    out = main(["report", "daily_feed_volume", "--data-dir", d, "--out", work_folder(spark, "cli-report")], spark=spark)
+    assert spark.read.parquet(out).count() == reports.daily_feed_volume(spark, d).count()
+    out = main(["load", "--feed", "news", "--data-dir", d, "--out", work_folder(spark, "cli-load")], spark=spark)
+    assert spark.read.parquet(out).columns[0] == "dup_hash"
