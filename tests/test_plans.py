@@ -27,3 +27,37 @@ def test_load_plan_reads_history_hash_only_and_has_no_python(spark, data_root):
 def test_top_k_limits_before_the_shuffle(spark, data_root):
     plan = plan_text(reports.top_commenters(spark, f"{data_root}/sf0.01"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _nodes(plan):
+    out, stack = [], [plan]
+    while stack:
+        node = stack.pop()
+        out.append(node)
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return out
+
+
+def test_bucketed_history_is_not_shuffled(spark, data_root):
+    from ledgerline.sources.tables import history
+    from ledgerline.sources.warehouse import TableWarehouse
+
+    d = f"{data_root}/sf0.01"
+    wh = TableWarehouse(spark, "bucketed_forum_history", buckets=8)
+    wh.append(history(spark, d, "forum"))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batch = latest_landing(daily_batches(spark, d), "forum", "20240331").select(*CONTENT_COLUMNS)
+        df = new_rows(keyed_batch(batch), wh.hashes(), broadcast_limit=0)
+        plan = df._jdf.queryExecution().executedPlan()
+        exchanges = [n for n in _nodes(plan) if n.nodeName() == "Exchange"]
+        shuffled_tables = [
+            s.toString() for e in exchanges for s in _nodes(e) if "bucketed_forum_history" in s.toString() and s.nodeName().startswith("Scan")
+        ]
+        assert exchanges and not shuffled_tables
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
