@@ -134,8 +134,8 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 parsed = parse_page(None, False, None, sel)
             for name in cols:
                 cols[name].append(parsed[name])
-        arrays = [batch.column(name) for name in PASS_THROUGH]
-        names = list(PASS_THROUGH)
+        names = [name for name in batch.schema.names if name != "html"]
+        arrays = [batch.column(name) for name in names]
         for f in PARSED_FIELDS:
             arrays.append(pa.array(cols[f.name], type=_arrow_type(f, string_type)))
             names.append(f.name)
@@ -147,18 +147,21 @@ def ok_pages(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("status") == 200) & F.col("html").isNotNull())
 
 
-def parse_pages(spark: SparkSession, pages: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
-    """Run the parsing pass over ``pages`` (already filtered to fetched pages).
+def parse_pages(spark: SparkSession, pages: DataFrame, feeds: dict[str, Feed], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Run the parsing pass over ``pages``; a page whose ``html`` is null yields no fields.
 
-    When the scan yields fewer partitions than the cluster has cores (small
-    tables stored as one row group), the pages are spread round-robin first
-    so the Python work runs in parallel; large inputs keep their file splits.
+    ``extra`` columns of ``pages`` are carried through unchanged.  When the
+    scan yields fewer partitions than the cluster has cores (small tables
+    stored as one row group), the pages are spread round-robin first so the
+    Python work runs in parallel; large inputs keep their file splits.
     """
-    cols = pages.select(*[c for c in PASS_THROUGH if c != "is_listing"], "html").withColumn("is_listing", is_listing(feeds))
+    keep = [c for c in PASS_THROUGH if c != "is_listing"] + [c for c in extra if c not in PASS_THROUGH]
+    cols = pages.select(*keep, "html").withColumn("is_listing", is_listing(feeds))
     cores = spark.sparkContext.defaultParallelism
     if cols.rdd.getNumPartitions() < cores:
         cols = cols.repartition(cores)
-    schema = T.StructType([cols.schema[c] for c in PASS_THROUGH] + PARSED_FIELDS)
+    passed = [c for c in cols.columns if c != "html"]
+    schema = T.StructType([cols.schema[c] for c in passed] + PARSED_FIELDS)
     return cols.mapInArrow(_parse_batches, schema)
 
 

@@ -102,28 +102,30 @@ def news_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every detail page with its outcome: reason it gives no post (or null), comments kept and skipped."""
+    """Every detail page with its outcome: reason it gives no post (or null), comments kept and skipped.
+
+    One scan serves failed and fetched pages alike: the HTML of a failed
+    fetch is blanked before the parsing pass, which then yields no fields.
+    """
     feeds = load_feeds(spark, data_dir)
     details = crawled_pages(spark, data_dir).filter(~is_listing(feeds))
-    fetched = F.col("status") == 200
-    fetched = fetched & F.col("html").isNotNull()
-    failed = details.filter(~F.coalesce(fetched, F.lit(False))).select(
-        "page_id", "feed", "url", "fetched_at", F.lit("fetch_failed").alias("reason"),
-        F.lit(0).cast("long").alias("comments"), F.lit(0).cast("long").alias("skipped_comments"),
-    )
-    parsed = parse_pages(spark, ok_pages(details), feeds)
+    fetched = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
+    details = details.withColumn("_fetched", fetched).withColumn("html", F.when(F.col("_fetched"), F.col("html")))
+    parsed = parse_pages(spark, details, feeds, extra=("_fetched",))
     reason = (
-        F.when(~F.col("has_title"), "no_title").when(~F.col("has_date"), "no_date").when(~F.col("has_body"), "no_body")
+        F.when(~F.col("_fetched"), "fetch_failed")
+        .when(~F.col("has_title"), "no_title")
+        .when(~F.col("has_date"), "no_date")
+        .when(~F.col("has_body"), "no_body")
     )
-    valid = F.col("has_title") & F.col("has_date") & F.col("has_body")
+    valid = F.col("_fetched") & F.col("has_title") & F.col("has_date") & F.col("has_body")
     items = F.coalesce(F.col("items"), F.array().cast("array<struct<c_author:string,c_datetime:string,c_content:string>>"))
     kept = F.size(F.filter(items, lambda i: i["c_author"].isNotNull() & i["c_datetime"].isNotNull() & i["c_content"].isNotNull()))
-    outcomes = parsed.select(
+    return parsed.select(
         "page_id", "feed", "url", "fetched_at", reason.alias("reason"),
         F.when(valid, kept).otherwise(0).cast("long").alias("comments"),
         F.when(valid, skipped_items(parsed)).otherwise(0).cast("long").alias("skipped_comments"),
     )
-    return failed.unionByName(outcomes)
 
 
 def bad_pages_report(spark: SparkSession, data_dir: str) -> DataFrame:
