@@ -41,3 +41,11 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, which are counted; else as it is.
+
+    For joins that would otherwise shuffle whole texts.  ``df`` should be a stored table.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import WORD_PATTERN, read_corpus_table, staged
+from .common import WORD_PATTERN, read_corpus_table, small_side, staged
 
 # Documents that one node of the tree settles, on average.
 FAN_IN = 128
@@ -131,10 +131,8 @@ def mix_sources(
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = staged(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size")), "mix-sizes")
     targets = staged(source_targets(sized, weights, budget, max_copies), "mix-targets")
-    joined = sized.join(
-        F.broadcast(targets.withColumnRenamed("source", "_source")) if targets.count() <= 10_000 else targets.withColumnRenamed("source", "_source"),
-        F.col("source").eqNullSafe(F.col("_source")),
-    ).drop("_source")
+    targets = small_side(targets.withColumnRenamed("source", "_source"), 100_000)
+    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = joined.withColumns({"whole": F.floor(rate).cast("int"), "p": rate - F.floor(rate)})
     fractions = rated.filter("p > 0").select("source", "doc_id", "size", "p")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_corpus_table, staged
+from .common import read_corpus_table, small_side, staged
 
 # Kinds of span, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -167,7 +167,7 @@ def redact_secrets(docs: DataFrame, spans: DataFrame, mask: str = "[secret]") ->
     Overlapping spans are replaced once.  Columns and rows of ``docs`` stay as they are otherwise.
     """
     hit = spans.filter(F.size("found") > 0).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
-    hit = hit.dropDuplicates(["_id"])
+    hit = small_side(staged(hit.dropDuplicates(["_id"]), "secret-hits"), 200_000)
     piece = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     joined = F.aggregate(
         "_found",
