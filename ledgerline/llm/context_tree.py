@@ -68,12 +68,12 @@ class WordHashes(dict):
     """Hash of each word, computed once."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
+        self[word] = value = xxhash.xxh64_intdigest(word) >> 8
         return value
 
 
 def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One 64-bit hash for every word of every text and for its end, and the number of keys of each text."""
+    """One 56-bit hash for every word of every text and for its end, and the number of keys of each text."""
     hashes = WordHashes()
     keys, sizes = [], []
     for text in texts:
@@ -83,6 +83,12 @@ def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.array(sizes, np.int64)
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct keys; sorting is several times faster here than the hash table behind ``np.unique``."""
+    keys = np.sort(keys)
+    return keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+
+
 def _shards(kind: str, keys: np.ndarray, n_shards: int) -> np.ndarray:
     """Shard of each key: by the last two bytes of context, or by the hash of a word."""
     stem = keys >> np.uint64(8 * (DEPTH - TOP + 1)) if kind == "context" else keys
@@ -168,11 +174,12 @@ def _list_block(n_shards: int):
     def list_block(docs: pd.DataFrame) -> pd.DataFrame:
         rows, block = [], docs["block"].iloc[0]
         for kind, (keys, sizes) in _listed(docs["text"]).items():
+            # The lowest bit tells training entries apart, so that one sort counts both kinds.
             training = np.repeat(~docs["held_out"].to_numpy(bool), sizes)
-            distinct = np.unique(keys)
-            seen, counts = np.unique(keys[training], return_counts=True)
-            totals = np.zeros(len(distinct), np.int64)
-            totals[np.searchsorted(distinct, seen)] = counts
+            flagged, counts = np.unique((keys << np.uint64(1)) | training, return_counts=True)
+            keys = flagged >> np.uint64(1)
+            first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            distinct, totals = keys[first], np.add.reduceat(counts * (flagged & np.uint64(1)).astype(np.int64), first)
             shards = _shards(kind, distinct, n_shards)
             for shard in np.unique(shards):
                 own = distinct[shards == shard]
@@ -202,7 +209,7 @@ def _top_counts(lists: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _answer_shard(top):
     def answer_shard(lists: pd.DataFrame) -> pd.DataFrame:
         keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in lists["keys"]]
-        distinct = np.unique(np.concatenate(keys))
+        distinct = _distinct(np.concatenate(keys))
         totals = np.zeros(len(distinct), np.int64)
         for own, counts in zip(keys, lists["counts"]):
             totals[np.searchsorted(distinct, own)] += _unpack(counts, np.int64)
@@ -217,22 +224,36 @@ def _answer_shard(top):
     return answer_shard
 
 
+def _sums(keys: np.ndarray, sizes: np.ndarray, distinct: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sum over each text of the ``values`` that belong to its keys.
+
+    Takes 256 texts at a time: a text's number fits beside the 56 bits of a key, so the keys can be looked up in order.
+    """
+    ends, sums = np.cumsum(sizes), []
+    for at in range(0, len(sizes), 256):
+        own = sizes[at : at + 256]
+        part = keys[ends[at] - sizes[at] : ends[min(at + 256, len(sizes)) - 1]]
+        part = np.sort((part << np.uint64(8)) | np.repeat(np.arange(len(own), dtype=np.uint64), own))
+        place = np.searchsorted(distinct, part >> np.uint64(8))
+        sums.append(np.bincount((part & np.uint64(255)).astype(np.int64), values[place], len(own)))
+    return np.concatenate(sums)
+
+
 def _score_block(n_shards: int):
     def score_block(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         result = docs[["doc_id", "held_out"]].copy()
         answers = answers.sort_values("shard")
         for kind, (keys, sizes) in _listed(docs["text"]).items():
-            distinct, place = np.unique(keys, return_inverse=True)
+            distinct = _distinct(keys)
             values = np.empty(len(distinct), np.int64)
             values[np.argsort(_shards(kind, distinct, n_shards), kind="stable")] = np.concatenate(
                 [_unpack(data, np.int64) for data in answers["values"][answers["kind"] == kind]]
             )
-            starts = np.cumsum(sizes) - sizes
             if kind == "context":
-                result["score"] = np.add.reduceat(values[place], starts) / -FINENESS
+                result["score"] = _sums(keys, sizes, distinct, values / -FINENESS)
             else:
-                result["n_tokens"], result["token_score"] = sizes, np.add.reduceat(np.log10(values + 1.0)[place], starts)
-                result["n_known"] = np.add.reduceat((values > 0).astype(np.int64)[place], starts)
+                result["n_tokens"], result["token_score"] = sizes, _sums(keys, sizes, distinct, np.log10(values + 1.0))
+                result["n_known"] = _sums(keys, sizes, distinct, values > 0).astype(np.int64)
         return result[["doc_id", "held_out", "n_tokens", "n_known", "token_score", "score"]]
 
     return score_block
