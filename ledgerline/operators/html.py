@@ -95,6 +95,10 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """Skip a section of any keyword up to the next ``>``, as browsers do."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 

@@ -45,9 +45,10 @@ HEAVY_HITTER_REPORT_FRACTION = 0.0025
 def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and final batch: exact rows and an estimate of distinct comment authors."""
     latest = latest_batches(spark, data_dir)
+    # Sketches skip empty strings; a character in front makes an empty name count.
     return latest.groupBy("feed", "batch_key").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.round(F.theta_sketch_estimate(F.theta_sketch_agg("c_author", DAILY_AUTHORS_LG))).cast("long").alias("authors"),
+        F.round(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "c_author"), DAILY_AUTHORS_LG))).cast("long").alias("authors"),
     )
 
 

@@ -36,26 +36,24 @@ def read_batch(spark: SparkSession, root: str, feed: str, key: str) -> DataFrame
     return spark.read.schema(BATCH).parquet(path)
 
 
+# How URL lists are written and read: every character of a URL survives, edge spaces and quotes included.
+URL_LIST_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "quoteAll": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_url_list(df: DataFrame, root: str, feed: str, key: str) -> str:
     """Write the day's URL list as CSV with a header and no index, replacing that day's list."""
     path = batch_path(root, feed, key)
-    (
-        df.select("url")
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("quoteAll", True)
-        .csv(path)
-    )
+    df.select("url").write.mode("overwrite").options(**URL_LIST_OPTIONS).csv(path)
     return path
 
 
 def read_url_list(spark: SparkSession, root: str, feed: str, key: str) -> DataFrame:
     """Read a URL list back with its declared one-column schema."""
-    return (
-        spark.read.schema(URL_LIST)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(batch_path(root, feed, key))
-    )
+    reader = spark.read.schema(URL_LIST).options(**URL_LIST_OPTIONS).option("multiLine", True)
+    return reader.csv(batch_path(root, feed, key))

@@ -122,6 +122,27 @@ class TableWarehouse(Warehouse):
         return staged
 
 
+# SQL states for a table that does not exist: PostgreSQL, Derby, and the general one.
+MISSING_TABLE_STATES = {"42P01", "42X05", "42S02"}
+
+
+def sql_state(exc: BaseException) -> str | None:
+    """SQL state of the database error behind ``exc``, if there is one."""
+    error = getattr(getattr(exc, "_origin", None) or exc, "java_exception", None) or getattr(exc, "_origin", None)
+    while error is not None:
+        if any(c.getName() == "java.sql.SQLException" for c in _classes(error)):
+            return error.getSQLState()
+        error = error.getCause()
+    return None
+
+
+def _classes(error):
+    kind = error.getClass()
+    while kind is not None:
+        yield kind
+        kind = kind.getSuperclass()
+
+
 # Read split of a JDBC table: one partition per leading hex digit of dup_hash.
 HEX_DIGITS = "0123456789abcdef"
 
@@ -142,9 +163,8 @@ class JdbcWarehouse(Warehouse):
         predicates = by_digit + ['"dup_hash" IS NULL', f"NOT ({' OR '.join(by_digit)})"]
         try:
             df = self.spark.read.jdbc(self.url, self.table, predicates=predicates, properties=self.properties)
-        except Exception as exc:  # the JDBC driver reports a missing table in its own words
-            text = str(exc).lower()
-            if "does not exist" in text or "not found" in text or "no such table" in text:
+        except Exception as exc:
+            if sql_state(exc) in MISSING_TABLE_STATES:
                 return self.empty()
             raise
         return df.select(*[df[c].cast("string").alias(c) for c in WAREHOUSE_COLUMNS])

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ..operators.dedup import is_incomplete
 from ..session import work_folder
-from .landings import landing_stream, read_if_exists, run_available
+from .landings import landing_stream, read_if_exists, run_available, table_pattern
 
 # Rows of one post within one landing that raise an alert.
 HOT_THREAD_ROWS = 100
@@ -39,30 +39,6 @@ AUTHOR_PARTIALS = T.StructType(
     ]
 )
 
-ALERTS = T.StructType(
-    [
-        T.StructField("feed", T.StringType()),
-        T.StructField("batch_key", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("share", T.DoubleType()),
-    ]
-)
-
-# Landings seen by each micro-batch.
-LANDING_INDEX = T.StructType(
-    [
-        T.StructField("feed", T.StringType()),
-        T.StructField("batch_key", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("batch", T.IntegerType()),
-    ]
-)
-
-# Alerts as stored: one folder per micro-batch that raised them.
-ALERTS_BY_BATCH = T.StructType(ALERTS.fields + [T.StructField("batch", T.IntegerType())])
-
 
 def _post_partials(rows: DataFrame) -> DataFrame:
     return rows.groupBy("feed", "url", "batch_key", "landed_at").agg(
@@ -78,37 +54,9 @@ class PostActivity:
         self.root = root.rstrip("/")
         self.threshold = threshold
         self.partials = f"{self.root}/partials"
-        self.index = f"{self.root}/landings"
-        self.alerts_path = f"{self.root}/alerts"
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        partials = _post_partials(rows)
-        partials.write.mode("overwrite").parquet(f"{self.partials}/batch={batch_id}")
-        touched = rows.select("feed", "batch_key", "landed_at").distinct()
-        # A tiny index (one row per landing per micro-batch) tells which earlier
-        # micro-batches hold rows of the landings touched now; only their
-        # partials are read, however long the stream has run.
-        touched.write.mode("overwrite").parquet(f"{self.index}/batch={batch_id}")
-        index = read_if_exists(self.spark, self.index, LANDING_INDEX)
-        earlier = [
-            r["batch"]
-            for r in index.filter(F.col("batch") < batch_id)
-            .join(touched, ["feed", "batch_key", "landed_at"], "left_semi")
-            .select("batch")
-            .distinct()
-            .collect()
-        ]
-        paths = [f"{self.partials}/batch={b}" for b in [*earlier, batch_id]]
-        current = self.spark.read.schema(POST_PARTIALS).parquet(*paths).join(
-            touched, ["feed", "batch_key", "landed_at"], "left_semi"
-        )
-        per_url = current.groupBy("feed", "batch_key", "landed_at", "url").agg(F.sum("rows").alias("rows"))
-        totals = per_url.groupBy("feed", "batch_key", "landed_at").agg(F.sum("rows").alias("_total"))
-        hot = per_url.filter(F.col("rows") >= self.threshold).join(totals, ["feed", "batch_key", "landed_at"])
-        hot = hot.select("feed", "batch_key", "landed_at", "url", F.col("rows").cast("long"), (F.col("rows") / F.col("_total")).alias("share"))
-        raised = read_if_exists(self.spark, self.alerts_path, ALERTS_BY_BATCH).filter(F.col("batch") < batch_id)
-        new = hot.join(raised, ["feed", "batch_key", "landed_at", "url"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{self.alerts_path}/batch={batch_id}")
+        _post_partials(rows).write.mode("overwrite").parquet(f"{self.partials}/batch={batch_id}")
 
     def run(self, folder: str, file_glob: str | None = None) -> None:
         run_available(landing_stream(self.spark, folder, file_glob), f"{self.root}/checkpoint", self.process)
@@ -124,7 +72,12 @@ class PostActivity:
         )
 
     def alerts(self) -> DataFrame:
-        return read_if_exists(self.spark, self.alerts_path, ALERTS).select(*[f.name for f in ALERTS.fields])
+        """Posts with at least ``threshold`` rows in a landing, with the landing's counts as they now stand."""
+        landing = ["feed", "batch_key", "landed_at"]
+        posts = read_if_exists(self.spark, self.partials, POST_PARTIALS).groupBy(*landing, "url").agg(F.sum("rows").alias("rows"))
+        totals = posts.groupBy(*landing).agg(F.sum("rows").alias("_total"))
+        hot = posts.filter(F.col("rows") >= self.threshold).join(totals, landing)
+        return hot.select(*landing, "url", "rows", (F.col("rows") / F.col("_total")).alias("share"))
 
 
 class FirstSeenAuthors:
@@ -156,21 +109,21 @@ class FirstSeenAuthors:
 def stream_post_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per post: rows, landings, days, last landing time and incomplete rows over every landing streamed."""
     job = PostActivity(spark, root or work_folder(spark, "post-activity"))
-    job.run(data_dir, "daily_batches.parquet")
+    job.run(table_pattern(data_dir, "daily_batches"))
     return job.totals()
 
 
 def stream_hot_thread_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Posts holding at least 100 rows of a landing, flagged once per landing as landings stream in."""
     job = PostActivity(spark, root or work_folder(spark, "hot-threads"))
-    job.run(data_dir, "daily_batches.parquet")
+    job.run(table_pattern(data_dir, "daily_batches"))
     return job.alerts()
 
 
 def stream_first_seen_authors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """When each comment author first appeared in each feed, over the streamed landings."""
     job = FirstSeenAuthors(spark, root or work_folder(spark, "first-seen-authors"))
-    job.run(data_dir, "daily_batches.parquet")
+    job.run(table_pattern(data_dir, "daily_batches"))
     return job.authors()
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import DAILY_BATCHES
 from ..session import path_exists
+from ..sources.tables import table_path
 
 
 def landing_stream(
@@ -37,6 +38,15 @@ def landing_stream(
     return reader.parquet(folder)
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A path pattern that matches stored table ``name`` whether it is one file or a folder of files.
+
+    A file stream takes a plain path for a folder; a pattern matches either.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def run_available(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None], name: str | None = None) -> None:
     """Process every landing not yet processed, one micro-batch at a time, then stop."""
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True)

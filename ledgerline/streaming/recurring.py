@@ -24,7 +24,7 @@ from ..plans.loads import COMPLETE_SQL, first_occurrence_rows
 from ..schemas import CONTENT_COLUMNS, WAREHOUSE
 from ..session import path_exists, work_folder
 from ..sources.tables import table_path
-from .landings import landing_stream, read_if_exists, run_available
+from .landings import landing_stream, read_if_exists, run_available, table_pattern
 
 # The warehouse log: appended rows with their landing, one folder per micro-batch.
 APPENDED = T.StructType(
@@ -51,16 +51,12 @@ class RecurringLoad:
         self.seed_histories = seed_histories
         self.log = f"{self.root}/appended"
 
-    def history(self, before_batch: int | None = None) -> DataFrame:
-        """(feed, dup_hash) of the seed tables and of the landings loaded by earlier micro-batches."""
-        parts = []
+    def history(self) -> DataFrame:
+        """(feed, dup_hash) of the seed tables."""
+        parts = [self.spark.createDataFrame([], "feed string, dup_hash string")]
         for feed, path in self.seed_histories.items():
             if path_exists(self.spark, path):
                 parts.append(self.spark.read.schema(WAREHOUSE).parquet(path).select(F.lit(feed).alias("feed"), "dup_hash"))
-        log = read_if_exists(self.spark, self.log, APPENDED)
-        if before_batch is not None:
-            log = log.filter(F.col("batch") < before_batch)
-        parts.append(log.select("feed", "dup_hash"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -73,7 +69,17 @@ class RecurringLoad:
         and replaces that folder, so it appends exactly what the first attempt did.
         """
         keyed = keyed_batch(rows)
-        fresh = new_rows(keyed, self.history(before_batch=batch_id), keys=("feed", "dup_hash"))
+        fresh = new_rows(keyed, self.history(), keys=("feed", "dup_hash"))
+        # Files of one landing may arrive apart, so only rows of other landings make a row known.
+        log = read_if_exists(self.spark, self.log, APPENDED).filter(F.col("batch") < batch_id).alias("log")
+        fresh = fresh.alias("new").join(
+            log.select("feed", "dup_hash", "landed_at", "batch_key").distinct(),
+            F.expr(
+                "new.feed = log.feed AND new.dup_hash = log.dup_hash"
+                " AND (new.landed_at != log.landed_at OR new.batch_key != log.batch_key)"
+            ),
+            "left_anti",
+        )
         kept = first_occurrence_rows(fresh, ["landed_at", "batch_key"], ["feed", "dup_hash"])
         kept.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
 
@@ -91,7 +97,7 @@ def recurring_load(spark: SparkSession, data_dir: str, root: str | None = None)
     root = root or work_folder(spark, "recurring-load")
     seeds = {feed: table_path(data_dir, f"{feed}_history") for feed in ("forum", "news")}
     job = RecurringLoad(spark, root, seeds)
-    job.run(data_dir, "daily_batches.parquet")
+    job.run(table_pattern(data_dir, "daily_batches"))
     return job.appended()
 
 
