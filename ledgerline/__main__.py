@@ -4,8 +4,10 @@
         --data-dir s3a://bucket/tables --run-date 2024-02-17 --out s3a://bucket/out/daily_run/20240217
     python -m ledgerline report daily_feed_volume --data-dir /data/tables --out /data/reports/volume
 
-Commands: ``load`` (one feed and run date), ``daily-run``, ``backfill``, ``rebuild`` and
-``report NAME`` for any report, extraction, sketch or similarity job.
+Commands: ``build`` and ``load`` (one feed and run date), ``daily-run``, ``backfill``, ``rebuild`` and
+``report NAME`` for any report, extraction, sketch or similarity job.  Loads append to the warehouses
+under ``--warehouse``, so a repeated run adds nothing; builds land their batches under ``--landing``,
+from where ``load`` takes them.
 """
 
 from __future__ import annotations
@@ -34,22 +36,27 @@ def report_job(name: str):
 
 def main(argv: list[str] | None = None, spark=None) -> str:
     parser = argparse.ArgumentParser(prog="ledgerline", description=__doc__.split("\n\n")[0])
-    parser.add_argument("command", choices=["load", "daily-run", "backfill", "rebuild", "report"])
+    parser.add_argument("command", choices=["build", "load", "daily-run", "backfill", "rebuild", "report"])
     parser.add_argument("name", nargs="?", help="report name for the report command")
     parser.add_argument("--data-dir", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="where to write the result as Parquet")
     parser.add_argument("--feed", choices=["forum", "news"], default="forum")
     parser.add_argument("--run-date", type=_date, default=None, help="YYYY-MM-DD (default: latest in the data)")
+    parser.add_argument("--warehouse", help="folder of the feeds' warehouses (default: new ones on top of the stored history)")
+    parser.add_argument("--landing", help="folder of landed batches (default: a new one; load then reads daily_batches)")
     args = parser.parse_args(argv)
     spark = spark or build_session()
-    if args.command == "load":
-        df = loads.load_day(spark, args.data_dir, args.feed, args.run_date).rows
+    warehouses = {feed: loads.default_warehouse(spark, args.data_dir, feed, args.warehouse) for feed in loads.FEEDS}
+    if args.command == "build":
+        df = builds.build_day(spark, args.data_dir, args.feed, args.run_date, args.landing).rows
+    elif args.command == "load":
+        df = loads.load_day(spark, args.data_dir, args.feed, args.run_date, warehouses[args.feed], args.landing).rows
     elif args.command == "daily-run":
-        df = builds.daily_run(spark, args.data_dir, args.run_date)
+        df = builds.daily_run(spark, args.data_dir, args.run_date, warehouses, args.landing)
     elif args.command == "backfill":
-        df = loads.backfill_load(spark, args.data_dir)
+        df = loads.backfill_load(spark, args.data_dir, warehouses)
     elif args.command == "rebuild":
-        df = builds.rebuild_batches_from_pages(spark, args.data_dir)
+        df = builds.rebuild_batches_from_pages(spark, args.data_dir, args.landing)
     else:
         if not args.name:
             parser.error("report needs a name")

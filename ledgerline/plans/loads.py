@@ -24,6 +24,7 @@ from ..operators.dedup import BROADCAST_KEYS_LIMIT, drop_incomplete, is_incomple
 from ..operators.landing import latest_landing
 from ..schemas import CONTENT_COLUMNS, WAREHOUSE, WAREHOUSE_COLUMNS
 from ..session import work_folder
+from ..sources.batches import latest_landed_key, read_batch
 from ..sources.tables import both_histories, daily_batches, table_path
 from ..sources.warehouse import ParquetWarehouse, Warehouse
 
@@ -165,9 +166,10 @@ def load_rows(batch: DataFrame, warehouse: Warehouse, broadcast_limit: int = BRO
     return LoadResult(appended, appended.count())
 
 
-def default_warehouse(spark: SparkSession, data_dir: str, feed: str) -> ParquetWarehouse:
-    """A new warehouse in the shared work folder on top of the stored history of ``feed``."""
-    return ParquetWarehouse(spark, work_folder(spark, f"{feed}-warehouse"), [table_path(data_dir, f"{feed}_history")])
+def default_warehouse(spark: SparkSession, data_dir: str, feed: str, root: str | None = None) -> ParquetWarehouse:
+    """The feed's warehouse on top of its stored history: kept under ``root``, or a new one in the shared work folder."""
+    folder = f"{root.rstrip('/')}/{feed}" if root else work_folder(spark, f"{feed}-warehouse")
+    return ParquetWarehouse(spark, folder, [table_path(data_dir, f"{feed}_history")])
 
 
 def latest_run_date(spark: SparkSession, data_dir: str, feed: str) -> dt.date:
@@ -188,15 +190,20 @@ def load_day(
     feed: str,
     run_date: dt.date | None = None,
     warehouse: Warehouse | None = None,
+    landing: str | None = None,
 ) -> LoadResult:
-    """Load the feed's batch of ``run_date`` (forum: that day; news: the day before).
+    """Load the feed's batch of ``run_date`` (forum: that day; news: the day before; default: the latest).
 
-    The batch is the latest landing of that day in ``daily_batches``, read
+    The batch is the one that an earlier build landed under ``landing``, or
+    without it the latest landing of that day in ``daily_batches``.  It is read
     with the declared schema; a missing batch raises.
     """
-    run_date = run_date or latest_run_date(spark, data_dir, feed)
-    key = key_for(run_date, feed)
-    batch = latest_landing(daily_batches(spark, data_dir), feed, key)
+    if landing:
+        root = f"{landing.rstrip('/')}/batches"
+        batch = read_batch(spark, root, feed, key_for(run_date, feed) if run_date else latest_landed_key(spark, root, feed))
+    else:
+        run_date = run_date or latest_run_date(spark, data_dir, feed)
+        batch = latest_landing(daily_batches(spark, data_dir), feed, key_for(run_date, feed))
     return load_rows(batch, warehouse or default_warehouse(spark, data_dir, feed))
 
 
@@ -295,7 +302,8 @@ def backfill_load(
         part = wh.hashes().withColumn("feed", F.lit(feed)).select("feed", "dup_hash")
         hist = part if hist is None else hist.unionByName(part)
     path = work_folder(spark, "backfill")
-    backfill_rows(spark, data_dir, hist).write.partitionBy("feed", "batch_key").parquet(path)
+    # Few files per day, while AQE still splits a day too large for one task.
+    backfill_rows(spark, data_dir, hist).hint("rebalance", "feed", "batch_key").write.partitionBy("feed", "batch_key").parquet(path)
     days = spark.read.schema(BACKFILL_STAGED).parquet(path).select("feed", "batch_key").distinct().orderBy("feed", "batch_key").collect()
     by_feed: dict[str, list[str]] = {}
     for feed, key in days:

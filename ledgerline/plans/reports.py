@@ -17,6 +17,8 @@ from ..operators.comments import COMMENT_KEY, comment_rows, display_wall_parts,
 from ..operators.dedup import is_incomplete, keyed_batch
 from ..operators.quantiles import nearest_rank
 from ..schemas import CONTENT_COLUMNS
+from ..session import work_folder
+from ..sources.snapshots import SnapshotTable
 from ..sources.tables import both_histories, daily_batches
 from .loads import COMPLETE_SQL, LATEST_LANDING_SQL, latest_batches
 
@@ -478,9 +480,15 @@ def merge_post_versions(current: DataFrame, batches: DataFrame) -> DataFrame:
     return close_versions(both)
 
 
-def post_versions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post versions table merged from every final batch."""
-    return post_versions(latest_batches(spark, data_dir))
+POST_VERSIONS = (
+    "feed string, url string, title string, datetime string, content string, valid_from string, valid_to string, is_current boolean"
+)
+
+
+def post_versions_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every final batch into the post versions table stored at ``root`` (a new one by default); returns the table."""
+    table = SnapshotTable(spark, root or work_folder(spark, "post-versions"), POST_VERSIONS)
+    return table.replace(merge_post_versions(table.read(), latest_batches(spark, data_dir)))
 
 
 COMMENT_UPSERT_SQL = f"""
@@ -512,16 +520,23 @@ def merge_comment_days(current_days: DataFrame, batches: DataFrame) -> DataFrame
 
     The stored table is keyed by (comment, batch_key); merging the same
     batches again leaves it unchanged, and the one-row-per-comment view is
-    ``summarize_comment_days`` of it.
+    ``summarize_comment_days`` of it.  A day that comes again without any
+    complete comment loses its earlier rows.
     """
-    fresh = comment_days(batches)
-    kept = current_days.join(fresh.select("feed", "batch_key").distinct(), ["feed", "batch_key"], "left_anti")
-    return kept.unionByName(fresh)
+    days = batches.select("feed", "batch_key").distinct()
+    return current_days.join(days, ["feed", "batch_key"], "left_anti").unionByName(comment_days(batches))
+
 
+COMMENT_DAYS = "feed string, url string, c_author string, c_datetime string, c_content string, batch_key string, copies long"
 
-def comment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct comment: first and last day seen, days seen and most copies in one day."""
-    return summarize_comment_days(comment_days(latest_batches(spark, data_dir)))
+
+def comment_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One row per distinct comment: first and last day seen, days seen and most copies in one day.
+
+    Merges every final batch into the table of comments per day stored at ``root`` (a new one by default).
+    """
+    table = SnapshotTable(spark, root or work_folder(spark, "comment-days"), COMMENT_DAYS)
+    return summarize_comment_days(table.replace(merge_comment_days(table.read(), latest_batches(spark, data_dir))))
 
 
 # ---------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import BATCH, CONTENT_COLUMNS, URL_LIST
-from ..session import path_exists
+from ..session import list_children, path_exists
 
 
 def batch_path(root: str, feed: str, key: str) -> str:
@@ -36,6 +36,14 @@ def read_batch(spark: SparkSession, root: str, feed: str, key: str) -> DataFrame
     return spark.read.schema(BATCH).parquet(path)
 
 
+def latest_landed_key(spark: SparkSession, root: str, feed: str) -> str:
+    """Batch key of the feed's most recent landed day."""
+    keys = [name.removeprefix("batch_key=") for name in list_children(spark, f"{root.rstrip('/')}/feed={feed}")]
+    if not keys:
+        raise FileNotFoundError(f"no batch landed for {feed} under {root}")
+    return max(keys)
+
+
 # How URL lists are written and read: every character of a URL survives, edge spaces and quotes included.
 URL_LIST_OPTIONS = {
     "header": True,

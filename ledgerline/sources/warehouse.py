@@ -55,16 +55,17 @@ class ParquetWarehouse(Warehouse):
     root: str
     seed_paths: list[str] = field(default_factory=list)
 
-    def _committed_loads(self) -> list[str]:
+    def _committed_loads(self, writer: str | None) -> list[str]:
         loads = f"{self.root.rstrip('/')}/loads"
         return [
             f"{loads}/{name}"
             for name in list_children(self.spark, loads)
-            if path_exists(self.spark, f"{loads}/{name}/_SUCCESS")
+            if not (writer and name.startswith(f"{writer}-")) and path_exists(self.spark, f"{loads}/{name}/_SUCCESS")
         ]
 
-    def read(self) -> DataFrame:
-        paths = [p for p in self.seed_paths if path_exists(self.spark, p)] + self._committed_loads()
+    def read(self, except_writer: str | None = None) -> DataFrame:
+        """All rows, or all but those that ``except_writer`` appended with ``append_numbered``."""
+        paths = [p for p in self.seed_paths if path_exists(self.spark, p)] + self._committed_loads(except_writer)
         if not paths:
             return self.empty()
         return self.spark.read.schema(WAREHOUSE).parquet(*paths)
@@ -80,6 +81,11 @@ class ParquetWarehouse(Warehouse):
         df.select(*WAREHOUSE_COLUMNS).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(WAREHOUSE).parquet(path)
 
+    def append_numbered(self, df: DataFrame, writer: str, number: int) -> None:
+        """Append ``df`` as load ``number`` of ``writer``; the same load written again takes the place of the first."""
+        path = f"{self.root.rstrip('/')}/loads/{writer}-{number}"
+        df.select(*WAREHOUSE_COLUMNS).write.mode("overwrite").parquet(path)
+
     def adopt(self, folder: str, label: str | None = None) -> str:
         """Append a folder of Parquet files with the warehouse columns by moving it into the loads.
 

@@ -8,22 +8,26 @@ loaded too, when they arrive.
 
 Within one micro-batch the landings are taken in (landed_at, batch_key)
 order per feed: a row is kept when its landing is the first holding its
-hash, which is what loading them one by one gives.  The kept rows are
-appended to the warehouse log as one folder per micro-batch; a replayed
-micro-batch reads history without its own folder and rewrites it.
+hash, which is what loading them one by one gives.  The kept rows go to a log
+that names their landing, and from there to the feed's warehouse, as one folder
+per micro-batch each; a replayed micro-batch reads history without its own
+folders and rewrites them.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.dedup import keyed_batch, new_rows
 from ..plans.loads import COMPLETE_SQL, first_occurrence_rows
-from ..schemas import CONTENT_COLUMNS, WAREHOUSE
-from ..session import path_exists, work_folder
+from ..schemas import CONTENT_COLUMNS
+from ..session import work_folder
 from ..sources.tables import table_path
+from ..sources.warehouse import ParquetWarehouse
 from .landings import landing_stream, read_if_exists, run_available, table_pattern
 
 # The warehouse log: appended rows with their landing, one folder per micro-batch.
@@ -43,20 +47,32 @@ OUTPUT_COLUMNS = ["feed", "batch_key", "landed_at", "dup_hash", *CONTENT_COLUMNS
 
 
 class RecurringLoad:
-    """Loads landings from a folder into per-feed warehouses kept under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, seed_histories: dict[str, str]):
+    """Loads landings from a folder into ``warehouses``, one per feed.
+
+    ``root`` keeps the stream's progress and log.  Feeds named only in
+    ``seed_histories`` (feed to stored history table) get a warehouse there too.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed_histories: dict[str, str],
+        warehouses: dict[str, ParquetWarehouse] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.seed_histories = seed_histories
+        own = {feed: ParquetWarehouse(spark, f"{self.root}/warehouse/{feed}", [path]) for feed, path in seed_histories.items()}
+        self.warehouses = own | (warehouses or {})
         self.log = f"{self.root}/appended"
+        # Names this stream's loads in the warehouses, also after a restart.
+        self.writer = f"stream-{zlib.crc32(self.root.encode()):08x}"
 
     def history(self) -> DataFrame:
-        """(feed, dup_hash) of the seed tables."""
+        """(feed, dup_hash) of everything in the warehouses that this stream did not append."""
         parts = [self.spark.createDataFrame([], "feed string, dup_hash string")]
-        for feed, path in self.seed_histories.items():
-            if path_exists(self.spark, path):
-                parts.append(self.spark.read.schema(WAREHOUSE).parquet(path).select(F.lit(feed).alias("feed"), "dup_hash"))
+        for feed, warehouse in self.warehouses.items():
+            parts.append(warehouse.read(except_writer=self.writer).select(F.lit(feed).alias("feed"), "dup_hash"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -81,7 +97,11 @@ class RecurringLoad:
             "left_anti",
         )
         kept = first_occurrence_rows(fresh, ["landed_at", "batch_key"], ["feed", "dup_hash"])
-        kept.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
+        path = f"{self.log}/batch={batch_id}"
+        kept.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(path)
+        logged = self.spark.read.schema(APPENDED).parquet(path)
+        for feed, warehouse in self.warehouses.items():
+            warehouse.append_numbered(logged.filter(F.col("feed") == feed), self.writer, batch_id)
 
     def run(self, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
         """Load every landing in ``folder`` not loaded before, then stop."""
@@ -92,11 +112,13 @@ class RecurringLoad:
         return read_if_exists(self.spark, self.log, APPENDED).select(*OUTPUT_COLUMNS)
 
 
-def recurring_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def recurring_load(
+    spark: SparkSession, data_dir: str, root: str | None = None, warehouses: dict[str, ParquetWarehouse] | None = None
+) -> DataFrame:
     """Stream every landing of ``daily_batches`` into the feeds' warehouses; returns all appended rows."""
     root = root or work_folder(spark, "recurring-load")
     seeds = {feed: table_path(data_dir, f"{feed}_history") for feed in ("forum", "news")}
-    job = RecurringLoad(spark, root, seeds)
+    job = RecurringLoad(spark, root, seeds, warehouses)
     job.run(table_pattern(data_dir, "daily_batches"))
     return job.appended()
 

@@ -48,6 +48,29 @@ def test_comment_upsert_merge_is_idempotent(spark):
     assert (hello["first_seen"], hello["last_seen"], hello["days_seen"], hello["copies"]) == ("20240101", "20240102", 2, 2)
 
 
+def _land(spark, rows):
+    folder = work_folder(spark, "merge-input")
+    spark.createDataFrame(rows, DAILY_BATCHES).write.parquet(f"{folder}/daily_batches.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [reports.post_versions_merge, reports.comment_upsert])
+def test_merging_day_by_day_equals_one_merge(spark, job):
+    root = work_folder(spark, "merged-table")
+    for day in ("20240101", "20240102", "20240103", "20240103"):
+        merged = job(spark, _land(spark, [r for r in _rows() if r[0] == day]), root)
+    whole = job(spark, _land(spark, _rows()))
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_day_landed_again_without_comments_loses_them(spark):
+    root = work_folder(spark, "merged-comments")
+    reports.comment_upsert(spark, _land(spark, _rows()), root)
+    bare = ("20240103", "forum", T0 + dt.timedelta(days=4), "t", "u1", "09:00", "body", None, None, None)
+    found = reports.comment_upsert(spark, _land(spark, [bare]), root).collect()
+    assert [(r["c_content"], r["days_seen"]) for r in found] == [("hello", 2)]
+
+
 def test_requested_missing_day_raises(spark, data_root):
     b = daily_batches(spark, f"{data_root}/sf0.01")
     with pytest.raises(LookupError):
@@ -86,3 +109,26 @@ def test_command_line_runs_a_report_and_a_load(spark, data_root):
     assert spark.read.parquet(out).count() == reports.daily_feed_volume(spark, d).count()
     out = main(["load", "--feed", "news", "--data-dir", d, "--out", work_folder(spark, "cli-load")], spark=spark)
     assert spark.read.parquet(out).columns[0] == "dup_hash"
+
+
+def test_command_line_loads_a_landed_batch_once(spark, data_root):
+    from ledgerline.__main__ import main
+
+    kept = ["--data-dir", f"{data_root}/sf0.01", "--landing", work_folder(spark, "cli-landing"), "--warehouse", work_folder(spark, "cli-kept")]
+    counts = [
+        spark.read.parquet(main([command, *kept, "--out", work_folder(spark, "cli-out")], spark=spark)).count()
+        for command in ("build", "load", "load")
+    ]
+    assert counts[0] >= counts[1] > 0 == counts[2]
+
+
+def test_stream_and_daily_load_share_a_warehouse(spark, data_root):
+    from ledgerline.plans import loads
+    from ledgerline.streaming.recurring import recurring_load
+
+    d = f"{data_root}/sf0.01"
+    warehouses = {feed: loads.default_warehouse(spark, d, feed) for feed in loads.FEEDS}
+    before = warehouses["forum"].read().count()
+    appended = recurring_load(spark, d, warehouses=warehouses).filter("feed = 'forum'").count()
+    assert warehouses["forum"].read().count() == before + appended > before
+    assert loads.load_day(spark, d, "forum", warehouse=warehouses["forum"]).count == 0
