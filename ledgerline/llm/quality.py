@@ -23,7 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_corpus_table, staged
+from .common import read_corpus_table, small_side, staged
+
+# Up to this many groups' estimates travel to the documents; beyond it both sides are shuffled.
+GROUPS_TO_SEND = 20_000
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
@@ -154,10 +157,12 @@ def outlier_distances(stats: DataFrame, share: float = 0.75, steps: int = 3, min
     start = np.diag([1 / floor**2 for _, floor in FEATURES.values()]).ravel().tolist()
     medians = [F.percentile_approx(F.col("x")[i], 0.5) for i in range(SIZE)]
     fit = usual.groupBy("scope").agg(F.array(*medians).alias("centre")).withColumn("inverse", F.lit(start))
+    fit = small_side(staged(fit, "quality-fit"), GROUPS_TO_SEND)
     for _ in range(steps):
         measured = usual.join(fit, "scope").select("scope", "x", _distance().alias("d"))
         cut = measured.groupBy("scope").agg(F.percentile_approx("d", share).alias("cut"))
-        fit = staged(_estimates(measured.join(cut, "scope").filter("d <= cut")), "quality-fit")
+        cut = small_side(staged(cut, "quality-cut"), GROUPS_TO_SEND)
+        fit = small_side(staged(_estimates(measured.join(cut, "scope").filter("d <= cut")), "quality-fit"), GROUPS_TO_SEND)
     return vectors.join(fit, "scope", "left").withColumn("distance", F.coalesce(_distance(), F.lit(0.0))).drop("centre", "inverse", "scope", "x")
 
 
