@@ -27,9 +27,9 @@ IDS_TO_SEND = 2_000_000
 
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(small_side(staged(ids, "kept-ids"), IDS_TO_SEND), docs["doc_id"] == F.col("_id"), "left_semi")
+    """The rows of ``docs`` whose id is in ``ids``; rows without an id go."""
+    ids = small_side(staged(ids.select("doc_id").distinct(), "kept-ids"), IDS_TO_SEND)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +51,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated as often as the mix takes them; those not taken go."""
-    copies = mixing.mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    copies = small_side(staged(copies.dropDuplicates(["_id"]), "mix-copies"), IDS_TO_SEND)
-    taken = docs.join(copies.withColumnRenamed("copies", "_copies"), docs["doc_id"] == F.col("_id"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
+    copies = small_side(staged(copies.dropDuplicates(["doc_id"]), "mix-copies"), IDS_TO_SEND)
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    return rows.join(copies, "doc_id").select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

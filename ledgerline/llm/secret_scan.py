@@ -169,22 +169,23 @@ def redact_secrets(docs: DataFrame, spans: DataFrame, mask: str = "[secret]") ->
     hit = spans.filter(F.size("found") > 0).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
     hit = small_side(staged(hit.dropDuplicates(["_id"]), "secret-hits"), 200_000)
     piece = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    whole = docs["text"]
     joined = F.aggregate(
-        "_found",
+        hit["_found"],
         piece,
         lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(
             F.struct(
                 F.when(s["start"] < done["at"], done["text"])
-                .otherwise(F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]), F.lit(mask)))
+                .otherwise(F.concat(done["text"], F.substring(whole, done["at"] + 1, s["start"] - done["at"]), F.lit(mask)))
                 .alias("text"),
                 s["end"].alias("at"),
             )
         ),
-        lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))),
+        lambda done: F.concat(done["text"], F.substring(whole, done["at"] + 1, F.length(whole))),
     )
+    text = F.when(hit["_found"].isNull(), whole).otherwise(joined).alias("text")
     marked = docs.join(hit, docs["doc_id"] == hit["_id"], "left")
-    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(joined)
-    return marked.withColumn("text", text).select(*docs.columns)
+    return marked.select(*[text if name == "text" else docs[name] for name in docs.columns])
 
 
 def _listed(spans: str) -> Column:

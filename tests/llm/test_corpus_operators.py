@@ -16,6 +16,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import byte_pairs, context_tree, language, mixing, nearest, passages, quality, secret_scan, simhash, url_filter
 from ledgerline.llm.common import read_corpus_table
 
@@ -239,6 +240,21 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs, name):
     assert operator(no_docs).count() == 0
 
 
+def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_docs, no_docs):
+    docs = odd_docs.withColumns({"_id": F.lit(1), "_found": F.lit("clash"), "copies": F.lit(3)})
+    ids = {}
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, "")
+        assert name == "token ids" or found.columns == docs.columns
+        ids[name] = sorted(r.doc_id for r in found.select("doc_id").collect())
+        assert stage(spark, no_docs, "").count() == 0
+    everything = sorted(r.doc_id for r in docs.collect())
+    assert ids["secrets"] == ids["token ids"] == everything
+    assert ids["near duplicates"] == [0, 3, 4, 4, 7, 8, 9]
+    assert 4 in ids["quality rules"] and set(ids["quality rules"]) <= {4, 5, 6}
+    assert set(ids["source mix"]) <= set(range(3, 10))
+
+
 def test_passages_and_vectors_of_odd_and_empty_tables(spark, odd_docs, no_docs):
     assert passages.shared_passages(odd_docs.dropDuplicates(["doc_id"])).count() == 0
     assert passages.shared_passages(no_docs).count() == 0
