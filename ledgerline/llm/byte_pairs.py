@@ -6,15 +6,15 @@ the leftmost one on a tie.  Pending pairs wait in a bucket per rank.  A
 hierarchical bitmap marks the filled buckets, so the next rank is found by a
 few find-first-set steps whatever the length of the piece; entries made stale by
 an earlier merge are skipped when they come up.  A piece of a million
-characters therefore takes time in proportion to its length.
+characters therefore takes time in proportion to its length, and the pieces
+that a worker has not met before go through one queue together.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
-from heapq import heappop, heappush
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -31,6 +31,9 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # Pieces remembered by one worker, and the longest of them in characters.
 CACHED_PIECES = 400_000
 CACHED_LENGTH = 64
+# Characters of text that are cut and merged together.
+GROUP_LENGTH = 2_000_000
+SEPARATOR = b"\xff"
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -40,83 +43,115 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class PieceEncoder(dict):
-    """Token ids of a piece of text; looks up as ``encoder[piece]`` and remembers short pieces."""
+    """Token ids of pieces of text: ``add`` computes those of new pieces, ``forget`` bounds what is kept."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
+        # Byte 255 never occurs in UTF-8, so it separates pieces: no token spans it.
+        self.ranks = {token: rank for token, rank in ranks.items() if SEPARATOR not in token}
+        self.byte_ids = [self.ranks.get(bytes([byte]), -1) for byte in range(256)]
+        self.byte_pairs = np.full((256, 256), -1, np.int32)
+        for token, rank in self.ranks.items():
+            if len(token) == 2:
+                self.byte_pairs[token[0], token[1]] = rank
         # Lower level of the bitmap: 256 ranks a word.  All zero between calls.
         self.words = [0] * ((max(ranks.values()) >> 8) + 1)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.merge(piece.encode())
-        if len(piece) <= CACHED_LENGTH and len(self) < CACHED_PIECES:
-            self[piece] = ids
-        return ids
+    def add(self, pieces: Iterable[str]) -> None:
+        """Compute the ids of ``pieces``: whole tokens by a look-up, the others together in one queue."""
+        split = []
+        for piece in pieces:
+            whole = self.ranks.get(piece.encode())
+            if whole is None:
+                split.append(piece)
+            else:
+                self[piece] = (whole,)
+        if split:
+            self.update(zip(split, self.merge([piece.encode() for piece in split])))
+
+    def forget(self, pieces: Iterable[str]) -> None:
+        """Drop those of the newly added ``pieces`` that are long, or all of them once enough are kept."""
+        full = len(self) > CACHED_PIECES
+        for piece in pieces:
+            if full or len(piece) > CACHED_LENGTH:
+                del self[piece]
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Merge ``piece`` by rank.
+    def merge(self, pieces: list[bytes]) -> Iterator[tuple[int, ...]]:
+        """Merge every piece by rank; pieces do not affect each other, so one queue serves all.
 
         ``after`` and ``before`` link the parts, each named by its first byte's position.
-        ``buckets`` holds the waiting position of each rank, or a heap of several; a set bit in
-        ``words`` marks a filled bucket, and one in ``filled`` a word that is not zero.
+        ``buckets`` holds the waiting positions of each rank; a set bit in ``words`` marks a filled
+        bucket, and one in ``filled`` a word that is not zero.
         """
-        find, words, size = self.ranks.get, self.words, len(piece)
-        if (whole := find(piece)) is not None:
-            return (whole,)
-        after, before = list(range(1, size + 2)), list(range(-1, size + 1))
-        pair = [find(piece[at : at + 2]) for at in range(size - 1)] + [None, None]
-        buckets: dict[int, int | list[int]] = {}
+        find, words = self.ranks.get, self.words
+        joined = SEPARATOR + SEPARATOR.join(pieces) + SEPARATOR
+        size = len(joined)
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        ids = list(map(self.byte_ids.__getitem__, joined))
+        letters = np.frombuffer(joined, np.uint8)
+        first_pairs = np.append(self.byte_pairs[letters[:-1], letters[1:]], -1)
+        pair = first_pairs.tolist()
+        order = np.argsort(first_pairs, kind="stable")[np.count_nonzero(first_pairs < 0) :]
+        present, starts = np.unique(first_pairs[order], return_index=True)
+        buckets = {rank: at.tolist() for rank, at in zip(present.tolist(), np.split(order, starts[1:]))}
         filled = 0
-        waiting = enumerate(pair)
-        while True:
-            for at, rank in waiting:
-                if rank is None:
-                    continue
-                if rank in buckets:
-                    bucket = buckets[rank]
-                    if type(bucket) is int:
-                        buckets[rank] = bucket = [bucket]
-                    heappush(bucket, at)
-                else:
-                    buckets[rank] = at
-                    words[rank >> 8] |= 1 << (rank & 255)
-                    filled |= 1 << (rank >> 8)
-            if not filled:
-                break
-            word = filled & -filled
-            index = word.bit_length() - 1
+        for rank in buckets:
+            words[rank >> 8] |= 1 << (rank & 255)
+            filled |= 1 << (rank >> 8)
+        while filled:
+            index = (filled & -filled).bit_length() - 1
             bits = words[index]
-            bit = bits & -bits
-            rank = (index << 8) + bit.bit_length() - 1
-            at = buckets[rank]
-            if type(at) is list:
-                bucket, at = at, heappop(at)
-            else:
-                bucket = None
-            if not bucket:
-                del buckets[rank]
-                words[index] = bits ^ bit
-                if bits == bit:
-                    filled ^= word
-            waiting = ()
-            if pair[at] == rank:  # else stale: one of its parts has merged with another
+            rank = (index << 8) + (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            bucket.sort(reverse=True)  # leftmost last, to be taken first
+            lower = False
+            while bucket and not lower:
+                at = bucket.pop()
+                if pair[at] != rank:  # stale: one of its parts has merged with another
+                    continue
                 second = after[at]
-                pair[second] = None
+                pair[second] = -1
                 after[at] = end = after[second]
                 before[end] = at
-                pair[at] = rank = find(piece[at : after[end]]) if end < size else None
+                ids[at] = rank
                 left = before[at]
-                if left >= 0:
-                    pair[left] = joined = find(piece[left:end])
-                    waiting = ((left, joined), (at, rank))
-                else:
-                    waiting = ((at, rank),)
-        ids, at = [], 0
-        while at < size:
-            ids.append(find(piece[at : after[at]]))
-            at = after[at]
-        return tuple(ids)
+                for start, stop in ((left, end), (at, after[end])):
+                    pair[start] = found = find(joined[start:stop], -1)
+                    if found < 0:
+                        continue
+                    if found in buckets:
+                        buckets[found].append(start)
+                    else:
+                        buckets[found] = [start]
+                        words[found >> 8] |= 1 << (found & 255)
+                        filled |= 1 << (found >> 8)
+                    lower |= found < rank  # goes before the rest of this bucket
+            if not bucket:
+                del buckets[rank]
+                words[index] ^= 1 << (rank & 255)
+                if not words[index]:
+                    filled ^= 1 << index
+        at = 1
+        for piece in pieces:
+            end, found = at + len(piece), []
+            while at < end:
+                found.append(ids[at])
+                at = after[at]
+            yield tuple(found)
+            at += 1
+
+
+def _in_groups(texts: Iterable[str], size: int) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of about ``size`` characters or one longer text."""
+    group, held = [], 0
+    for text in texts:
+        if group and held + len(text) > size:
+            yield group
+            group, held = [], 0
+        group.append(text)
+        held += len(text)
+    if group:
+        yield group
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -134,10 +169,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         encoder = kept.setdefault("encoder", None) or PieceEncoder(kept["ranks"])
         kept["encoder"] = encoder
         for batch in batches:
-            found = [
-                np.fromiter(chain.from_iterable(map(encoder.__getitem__, pieces.findall(text or ""))), np.int32)
-                for text in batch["text"].to_pylist()
-            ]
+            found = []
+            for texts in _in_groups((text.as_py() or "" for text in batch["text"]), GROUP_LENGTH):
+                cut = [pieces.findall(text) for text in texts]
+                new = set().union(*cut).difference(encoder)
+                encoder.add(new)
+                found += [np.fromiter(chain.from_iterable(map(encoder.__getitem__, text)), np.int32) for text in cut]
+                encoder.forget(new)
             offsets = np.concatenate(([0], np.cumsum([len(ids) for ids in found]))).astype(np.int32)
             values = np.concatenate(found) if found else np.empty(0, np.int32)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(offsets, values)})

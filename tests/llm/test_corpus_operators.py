@@ -95,7 +95,9 @@ def test_encoding_equals_library_and_decodes(spark, odd_docs):
     noise = ["".join(pick.choice("etaoin ETA\n1!é東") for _ in range(5000)), "".join(pick.choice("abcde") for _ in range(20_000))]
     encoder = byte_pairs.PieceEncoder(ranks)
     for text in noise:
-        assert [i for p in regex.findall(byte_pairs.SPLIT_PATTERN, text) for i in encoder[p]] == library.encode_ordinary(text)
+        cut = regex.findall(byte_pairs.SPLIT_PATTERN, text)
+        encoder.add(set(cut))
+        assert [i for p in cut for i in encoder[p]] == library.encode_ordinary(text)
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     for r in byte_pairs.token_digests(odd_docs, ranks).collect():
         ids = library.encode_ordinary(texts[r.doc_id])
