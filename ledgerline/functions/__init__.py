@@ -18,6 +18,7 @@ from .text import (
     nfc,
     normalized_comment,
     remove_newlines,
+    row_digest,
     strip_space,
     words,
 )
@@ -37,6 +38,7 @@ __all__ = [
     "parse_display_time",
     "parse_display_time_by_field",
     "remove_newlines",
+    "row_digest",
     "strip_space",
     "week_start",
     "words",

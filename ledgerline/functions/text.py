@@ -39,6 +39,14 @@ def dup_hash(text: Column | str) -> Column:
     return F.sha2(col_(text), 256)
 
 
+def row_digest(*columns: str) -> Column:
+    """SHA-256 of several text columns: equal for equal rows only, with nulls and column borders kept apart.
+
+    A short grouping key in place of whole texts.
+    """
+    return F.sha2(F.to_json(F.array(*columns)).cast("binary"), 256)
+
+
 def remove_newlines(s: Column | str) -> Column:
     """Delete every line feed, inserting nothing (carriage returns stay)."""
     return F.replace(col_(s), F.lit("\n"), F.lit(""))

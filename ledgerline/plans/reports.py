@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import display_day, key_to_date, parse_display_time, week_start
-from ..functions.text import code_points, dup_hash, nfc, normalized_comment, words
+from ..functions.text import code_points, dup_hash, nfc, normalized_comment, row_digest, words
 from ..operators.comments import COMMENT_KEY, comment_rows, display_wall_parts, distinct_comments, top_n
 from ..operators.dedup import is_incomplete, keyed_batch
 from ..operators.quantiles import nearest_rank
@@ -610,10 +610,10 @@ FROM k GROUP BY feed, batch_key, dup_hash HAVING count(*) >= 2
 
 def in_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content hashes held by two or more rows of one final batch (the load appends every copy)."""
-    keyed = keyed_batch(latest_batches(spark, data_dir))
+    keyed = keyed_batch(latest_batches(spark, data_dir)).withColumn("_row", row_digest(*CONTENT_COLUMNS))
     g = keyed.groupBy("feed", "batch_key", "dup_hash").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct(*CONTENT_COLUMNS).alias("_distinct"),
+        F.countDistinct("_row").alias("_distinct"),
         F.countDistinct("c_author").alias("authors"),
         F.countDistinct("url").alias("urls"),
     )
@@ -680,7 +680,7 @@ FROM g GROUP BY feed, batch_key, url HAVING max(n) > 1
 def repeat_listing_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts of a final batch with rows repeated because the post was listed more than once."""
     latest = latest_batches(spark, data_dir)
-    copies = latest.groupBy("feed", "batch_key", *CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    copies = latest.groupBy("feed", "batch_key", "url", row_digest(*CONTENT_COLUMNS).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_url = copies.groupBy("feed", "batch_key", "url").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.max("_n").alias("max_copies")
     )
@@ -718,7 +718,7 @@ def rerun_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = prev.join(last, ["feed", "batch_key"])
     rows = b.join(pairs.select("feed", "batch_key", "last_landed_at", "previous_landed_at"), ["feed", "batch_key"])
     rows = rows.filter((F.col("landed_at") == F.col("last_landed_at")) | (F.col("landed_at") == F.col("previous_landed_at")))
-    counted = rows.groupBy("feed", "batch_key", *CONTENT_COLUMNS).agg(
+    counted = rows.groupBy("feed", "batch_key", row_digest(*CONTENT_COLUMNS).alias("_row")).agg(
         F.count_if(F.col("landed_at") == F.col("last_landed_at")).alias("_nl"),
         F.count_if(F.col("landed_at") == F.col("previous_landed_at")).alias("_np"),
     )
@@ -747,7 +747,7 @@ GROUP BY u.feed, u.url, u.versions, u.first_key, u.last_key
 def edited_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose title or body changed between batch days, with the days a new version appeared."""
     r = latest_batches(spark, data_dir).filter(F.col("title").isNotNull() & F.col("content").isNotNull())
-    pairs = r.groupBy("feed", "url", "title", "content").agg(F.min("batch_key").alias("_k"))
+    pairs = r.groupBy("feed", "url", row_digest("title", "content").alias("_version")).agg(F.min("batch_key").alias("_k"))
     span = r.groupBy("feed", "url").agg(F.min("batch_key").alias("first_key"), F.max("batch_key").alias("last_key"))
     per = pairs.join(span, ["feed", "url"]).groupBy("feed", "url", "first_key", "last_key").agg(
         F.count(F.lit(1)).alias("versions"),

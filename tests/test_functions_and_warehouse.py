@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerline.functions import batch_key, dedup_text, dup_hash, last_segment, parse_display_time, remove_newlines, strip_space
+from ledgerline.functions import batch_key, dedup_text, dup_hash, last_segment, parse_display_time, remove_newlines, row_digest, strip_space
 from ledgerline.plans.loads import load_rows
 from ledgerline.schemas import BATCH, WAREHOUSE
 from ledgerline.session import work_folder
@@ -33,6 +33,12 @@ def test_hash_and_text_scalars(spark):
     assert d.select(batch_key("d", 1)).first()[0] == "20240229"
 
 
+def test_row_digest_keeps_nulls_and_borders_apart(spark):
+    rows = [("a", "b", "c"), ("ab", "", "c"), ("a", 'b","c', ""), ("a", None, "c"), ("a", "null", "c"), ("a", "", "c"), (None, "a", "c")]
+    digests = spark.createDataFrame(rows + rows, "a string, b string, c string").select(row_digest("a", "b", "c")).distinct()
+    assert digests.count() == len(rows)
+
+
 @pytest.mark.parametrize(
     "feed, field, text, expected",
     [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from ledgerline.operators.dedup import keyed_batch, new_rows
 from ledgerline.operators.landing import latest_landing
 from ledgerline.plans import loads, reports
+from ledgerline.plans.builds import intake_report
 from ledgerline.schemas import CONTENT_COLUMNS
 from ledgerline.sources.tables import daily_batches
 
@@ -29,6 +30,14 @@ def test_top_k_limits_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_whole_row_comparisons_shuffle_no_text(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    jobs = (reports.in_batch_duplicates, reports.repeat_listing_inflation, reports.rerun_diff, reports.edited_posts)
+    for plan in [plan_text(job(spark, d)) for job in jobs] + [plan_text(intake_report(daily_batches(spark, d)))]:
+        keys = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+        assert keys and not any("content#" in line for line in keys)
+
+
 def _nodes(plan):
     out, stack = [], [plan]
     while stack:
