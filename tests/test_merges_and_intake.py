@@ -12,6 +12,7 @@ from ledgerline.plans.loads import latest_batches
 from ledgerline.schemas import DAILY_BATCHES
 from ledgerline.session import work_folder
 from ledgerline.sources.tables import daily_batches
+from tests.oracle import assert_same, duck
 
 T0 = dt.datetime(2024, 1, 1, 0, 0)
 
@@ -132,3 +133,9 @@ def test_stream_and_daily_load_share_a_warehouse(spark, data_root):
     appended = recurring_load(spark, d, warehouses=warehouses).filter("feed = 'forum'").count()
     assert warehouses["forum"].read().count() == before + appended > before
     assert loads.load_day(spark, d, "forum", warehouse=warehouses["forum"]).count == 0
+
+
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_intake_report_matches_sql(spark, data_root, sub):
+    data_dir = f"{data_root}/{sub}"
+    assert_same(builds.batch_intake_report(spark, data_dir), duck(data_dir), builds.BATCH_INTAKE_REPORT_SQL)
