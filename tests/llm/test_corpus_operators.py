@@ -159,12 +159,19 @@ def test_shared_passages_are_found_and_clean_documents_left_alone(spark):
         texts[i] = f"{texts[i]} {passage} {texts[i + 1][:300]}"[: 10**6] if i != 17 else f"{passage} {texts[i]}"
     edited = passage.split()
     edited[27] = "changed"
+    texts[50] = f"{texts[50]} {' '.join(edited)}"
     found = passages.shared_passages(docs_of(spark, texts)).collect()
     ids = {r.doc_id for r in found} | {r.other_id for r in found}
-    assert {3, 17, 40} <= ids <= {3, 4, 17, 40, 41}
+    assert {3, 17, 40, 50} <= ids <= {3, 4, 17, 40, 41, 50}
     assert all(r.similarity >= 0.8 and r.last_word - r.first_word >= 49 for r in found)
 
 
+def test_every_stretch_of_two_documents_is_returned(spark):
+    head, middle, other_middle, foot = random_texts(4, 60, seed=4)
+    found = passages.shared_passages(docs_of(spark, [f"{head} {middle} {foot}", f"{head} {other_middle} {foot}"])).collect()
+    assert sorted((r.doc_id, r.other_id, r.first_word, r.last_word, r.similarity) for r in found) == [(1, 0, 0, 59, 1.0), (1, 0, 120, 179, 1.0)]
+
+
 # Quality
 
 
