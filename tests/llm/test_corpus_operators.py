@@ -172,6 +172,18 @@ def test_every_stretch_of_two_documents_is_returned(spark):
     assert sorted((r.doc_id, r.other_id, r.first_word, r.last_word, r.similarity) for r in found) == [(1, 0, 0, 59, 1.0), (1, 0, 120, 179, 1.0)]
 
 
+@pytest.mark.parametrize("size", [100, 400])
+def test_edited_passages_are_found_at_every_corpus_size(spark, size):
+    texts, shared = random_texts(2 * size, 80), random_texts(size, 55, seed=6)
+    for i, passage in enumerate(shared):
+        edited = passage.split()
+        edited[15 + i % 25] = "changed"
+        texts[i] += " " + passage
+        texts[size + i] += " " + " ".join(edited)
+    found = {(r.other_id, r.doc_id) for r in passages.shared_passages(docs_of(spark, texts)).collect()}
+    assert sum((i, size + i) in found for i in range(size)) >= 0.97 * size
+
+
 # Quality
 
 
