@@ -9,13 +9,16 @@ serial correlation.  Their p-values combine into one (Fisher's method).  Random
 p-values spread evenly from 0 to 1, ordinary strings have them near 0.
 
 How well that separates depends on length, so the cut is set for each encoding and length
-class from the p-values of the whole corpus: the strings above one half tell how many
+class from the p-values of the corpus's distinct strings: those above one half tell how many
 random ones there are in all, and the cut is the lowest at which
-at most ``false_share`` of the accepted strings are expected to be ordinary.
+at most ``false_share`` of the accepted strings are expected to be ordinary.  Classes with few
+strings are judged together with neighbouring lengths.  Whatever else the corpus
+holds, no cut refuses more than one random string in twenty.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -51,9 +54,13 @@ ENCODINGS = {
 }
 _SYMBOLS = {name: {c: i for i, c in enumerate(alphabet)} for name, alphabet in ENCODINGS.items()}
 P_STEPS = 20
+# No cut is higher, so at most this share of random strings is refused.
+MAX_CUT = 1 / P_STEPS
+# Distinct strings in the upper half of the p-values that an estimate needs.
+ENOUGH_RANDOM = 20
 
 SPAN = "struct<start:int,kind_order:int,end:int>"
-GUESS = "struct<start:int,end:int,class:string,p:double>"
+GUESS = "struct<start:int,end:int,class:string,p:double,code:long>"
 
 
 def infer_encoding(text: str) -> str | None:
@@ -93,8 +100,17 @@ def randomness_p(text: str, encoding: str) -> float:
     return math.exp(-half) * (1 + half + half * half / 2)
 
 
-def scan_text(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, str, float]]]:
-    """Pattern spans (start, kind order, end) and tested strings (start, end, class, p-value) of one text.
+def _guess(text: str, start: int) -> tuple[int, int, str, float, int] | None:
+    """Start, end, class, p-value and digest of a string that begins at ``start``; None if it fits no encoding."""
+    encoding = infer_encoding(text)
+    if not encoding:
+        return None
+    code = int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
+    return start, start + len(text), f"{encoding}:{len(text).bit_length()}", randomness_p(text, encoding), code
+
+
+def scan_text(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, str, float, int]]]:
+    """Pattern spans (start, kind order, end) and tested strings (start, end, class, p-value, digest) of one text.
 
     Offsets count code points; ends are exclusive.  Strings inside a pattern span are not tested.
     """
@@ -105,10 +121,9 @@ def scan_text(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, in
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     guesses = []
     for run in CANDIDATE.finditer(text):
-        encoding = infer_encoding(run[0])
-        if encoding and not any(start < run.end() and run.start() < end for start, _, end in spans):
-            length = len(run[0]).bit_length()
-            guesses.append((run.start(), run.end(), f"{encoding}:{length}", randomness_p(run[0], encoding)))
+        guess = _guess(run[0], run.start())
+        if guess:
+            guesses.append(guess)
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     guesses = [g for g in guesses if not any(start < g[1] and g[0] < end for start, _, end in spans)]
     return sorted(spans), guesses
@@ -120,16 +135,25 @@ def _cuts(scanned: DataFrame, false_share: float) -> dict[str, float]:
     Collects counts only: at most 20 per encoding and power of two in length.
     """
     step = F.least(F.floor(F.col("g.p") * P_STEPS), F.lit(P_STEPS - 1)).cast("int")
-    counts: dict[str, list[int]] = {}
-    for name, at, n in scanned.select(F.explode("guesses").alias("g")).groupBy("g.class", step.alias("at")).count().collect():
-        counts.setdefault(name, [0] * P_STEPS)[at] = n
+    strings = scanned.select(F.explode("guesses").alias("g")).select("g.class", step.alias("at"), "g.code").distinct()
+    counts: dict[tuple[str, int], list[int]] = {}
+    for name, at, n in strings.groupBy("class", "at").count().collect():
+        encoding, length = name.split(":")
+        counts.setdefault((encoding, int(length)), [0] * P_STEPS)[at] = n
     cuts = {}
-    for name, found in counts.items():
+    for encoding, length in counts:
+        name, found = f"{encoding}:{length}", [0] * P_STEPS
+        lengths = sorted({other for e, other in counts if e == encoding}, key=lambda other: abs(other - length))
+        for other in lengths:
+            found = [a + b for a, b in zip(found, counts[encoding, other])]
+            if sum(found[P_STEPS // 2 :]) >= ENOUGH_RANDOM:
+                break
+        cuts[name] = MAX_CUT
         random_per_step = sum(found[P_STEPS // 2 :]) / (P_STEPS / 2)
         for at in range(P_STEPS):
             accepted, expected = sum(found[at:]), random_per_step * (P_STEPS - at)
             if accepted and accepted - expected <= false_share * accepted:
-                cuts[name] = at / P_STEPS
+                cuts[name] = min(at / P_STEPS, MAX_CUT)
                 break
     return cuts
 
@@ -143,11 +167,11 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
 
     def scan_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int32()), ("kind_order", pa.int32()), ("end", pa.int32())]))
-        guess = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("class", pa.string()), ("p", pa.float64())]))
+        guess = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("class", pa.string()), ("p", pa.float64()), ("code", pa.int64())]))
         for batch in batches:
             scans = [scan_text(text or "") for text in batch["text"].to_pylist()]
             base = [[dict(zip(("start", "kind_order", "end"), s)) for s in spans] for spans, _ in scans]
-            tested = [[dict(zip(("start", "end", "class", "p"), g)) for g in guesses] for _, guesses in scans]
+            tested = [[dict(zip(("start", "end", "class", "p", "code"), g)) for g in guesses] for _, guesses in scans]
             yield pa.record_batch({"doc_id": batch["doc_id"], "base": pa.array(base, span), "guesses": pa.array(tested, guess)})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -236,6 +236,23 @@ def test_random_strings_are_secrets_and_names_are_not(spark):
     assert clean[80] == "[secret] [secret]" and clean[81] is None and clean[40] == texts[40]
 
 
+def made_up_key(seed, length=32):
+    """A random string whose p-value is below one half."""
+    pick = random.Random(seed)
+    while True:
+        key = "".join(pick.choice(secret_scan.ENCODINGS["base62"]) for _ in range(length))
+        if 0.1 < secret_scan.randomness_p(key, "base62") < 0.4:
+            return key
+
+
+def test_a_single_key_in_a_large_corpus_is_found(spark):
+    key = made_up_key(5)
+    texts = [f"see someLongNormalNameWithNumber{i}and{i} here" for i in range(2000)] + [f"see {key} here"]
+    found = {r.doc_id: r.found for r in secret_scan.find_secrets(docs_of(spark, texts)).collect()}
+    assert [tuple(s) for s in found[2000]] == [(4, 3, 36)]
+    assert not any(found[i] for i in range(2000))
+
+
 # Odd and empty tables
 
 
