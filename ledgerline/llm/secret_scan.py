@@ -39,6 +39,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+PART = re.compile(r"[A-Za-z0-9]{20,}")
 
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Encodings from the narrowest alphabet to the widest.
@@ -109,6 +110,19 @@ def _guess(text: str, start: int) -> tuple[int, int, str, float, int] | None:
     return start, start + len(text), f"{encoding}:{len(text).bit_length()}", randomness_p(text, encoding), code
 
 
+def _test_run(text: str, start: int) -> list[tuple[int, int, str, float, int]]:
+    """The guess for a whole run, or those for its parts between separators.
+
+    Parts count when the run as a whole fits no encoding, or does not look random while a part does.
+    """
+    whole = _guess(text, start)
+    if whole and whole[3] >= MAX_CUT:
+        return [whole]
+    parts = [_guess(m[0], start + m.start()) for m in PART.finditer(text)] if not text.isalnum() else []
+    parts = [part for part in parts if part]
+    return [whole] if whole and not any(part[3] >= MAX_CUT for part in parts) else parts
+
+
 def scan_text(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, str, float, int]]]:
     """Pattern spans (start, kind order, end) and tested strings (start, end, class, p-value, digest) of one text.
 
@@ -121,9 +135,7 @@ def scan_text(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, in
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     guesses = []
     for run in CANDIDATE.finditer(text):
-        guess = _guess(run[0], run.start())
-        if guess:
-            guesses.append(guess)
+        guesses += _test_run(run[0], run.start())
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     guesses = [g for g in guesses if not any(start < g[1] and g[0] < end for start, _, end in spans)]
     return sorted(spans), guesses

@@ -253,6 +253,12 @@ def test_a_single_key_in_a_large_corpus_is_found(spark):
     assert not any(found[i] for i in range(2000))
 
 
+@pytest.mark.parametrize("path", ["api-v1/hooks/", "api/v1/services/hooks/incoming/"])
+def test_a_key_behind_a_path_is_found(spark, path):
+    found = secret_scan.find_secrets(docs_of(spark, [f"see {path}{made_up_key(6)} here"])).first().found
+    assert [tuple(s) for s in found] == [(4 + len(path), 3, 36 + len(path))]
+
+
 # Odd and empty tables
 
 
