@@ -5,7 +5,8 @@ statistics (word length, symbols, exclamation marks, capitals, repeated lines,
 repeated passages).  For each language and source the centre and covariance
 of the bulk of the documents are estimated by minimum covariance determinant:
 starting from medians, the closest share of the documents is kept, its mean and covariance
-are taken, and distances are measured anew.  Documents far from
+are taken, and distances are measured anew.  Every language and the whole table have
+such an estimate too, from all their documents, which judges those of small sources.  Documents far from
 the bulk in Mahalanobis distance are rejected.
 
 Every step works on the small table of statistics: one grouped quantile and one
@@ -105,17 +106,22 @@ def base_failed() -> Column:
 
 
 def _with_groups(stats: DataFrame, min_group: int) -> DataFrame:
-    """Add ``scope``: language and source, or language alone, or everything, whichever first has ``min_group`` documents."""
+    """Add ``scopes``: those of language and source, and language alone, that have ``min_group`` documents, and everything.
+
+    A document counts in the estimates of all its scopes and is judged by the first.
+    """
     by_source = F.to_json(F.array("lang", "source"))
     by_lang = F.to_json(F.array("lang"))
     counted = stats.filter(~base_failed()).groupBy(by_source.alias("_source"), by_lang.alias("_lang")).agg(F.count(F.lit(1)).alias("n"))
     langs = counted.groupBy("_lang").agg(F.sum("n").alias("n_lang"))
     scopes = counted.join(langs, "_lang").select(
         "_source",
-        F.when(F.col("n") >= min_group, F.col("_source")).when(F.col("n_lang") >= min_group, F.col("_lang")).otherwise("all").alias("scope"),
+        F.array_compact(
+            F.array(F.when(F.col("n") >= min_group, F.col("_source")), F.when(F.col("n_lang") >= min_group, F.col("_lang")), F.lit("all"))
+        ).alias("scopes"),
     )
     marked = stats.withColumn("_source", by_source).join(scopes, "_source", "left").drop("_source")
-    return marked.withColumn("scope", F.coalesce("scope", F.lit("all")))
+    return marked.withColumn("scopes", F.coalesce("scopes", F.array(F.lit("all"))))
 
 
 def _distance(centre: str = "centre", inverse: str = "inverse") -> Column:
@@ -153,7 +159,7 @@ def outlier_distances(stats: DataFrame, share: float = 0.75, steps: int = 3, min
     """
     vectors = F.array(*[F.expr(value).cast("double") for value, _ in FEATURES.values()])
     vectors = staged(_with_groups(stats, min_group).withColumn("x", vectors), "quality-vectors")
-    usual = vectors.filter(~base_failed())
+    usual = vectors.filter(~base_failed()).select(F.explode("scopes").alias("scope"), "x")
     start = np.diag([1 / floor**2 for _, floor in FEATURES.values()]).ravel().tolist()
     medians = [F.percentile_approx(F.col("x")[i], 0.5) for i in range(SIZE)]
     fit = usual.groupBy("scope").agg(F.array(*medians).alias("centre")).withColumn("inverse", F.lit(start))
@@ -163,7 +169,8 @@ def outlier_distances(stats: DataFrame, share: float = 0.75, steps: int = 3, min
         cut = measured.groupBy("scope").agg(F.percentile_approx("d", share).alias("cut"))
         cut = small_side(staged(cut, "quality-cut"), GROUPS_TO_SEND)
         fit = small_side(staged(_estimates(measured.join(cut, "scope").filter("d <= cut")), "quality-fit"), GROUPS_TO_SEND)
-    return vectors.join(fit, "scope", "left").withColumn("distance", F.coalesce(_distance(), F.lit(0.0))).drop("centre", "inverse", "scope", "x")
+    judged = vectors.withColumn("scope", F.col("scopes")[0]).join(fit, "scope", "left")
+    return judged.withColumn("distance", F.coalesce(_distance(), F.lit(0.0))).drop("centre", "inverse", "scope", "scopes", "x")
 
 
 def judge_quality(docs: DataFrame, max_distance: float = 60.0) -> DataFrame:

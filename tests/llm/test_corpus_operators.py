@@ -196,6 +196,15 @@ def test_quality_counts_and_junk(spark, data_root):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_small_sources_are_measured_against_their_whole_language(spark):
+    texts = [(t, "large") for t in random_texts(400, 60)]
+    # Made-up junk: every word is shouted.
+    texts += [(t.upper().replace(" ", "! ") + "!", "small") for t in random_texts(30, 60, seed=8)]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.judge_quality(docs).filter("kept").collect()}
+    assert len(kept & set(range(400))) > 390 and not kept & set(range(400, 430))
+
+
 # URLs
 
 
