@@ -136,8 +136,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     return near.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def whole_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
-    """``vec_id`` and ``v``: every component as ``floor(scale * x)``.
+def whole_vectors(embeddings: DataFrame, scale: int = 64, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``vec_id``, the columns ``keep`` and ``v``: every component as ``floor(scale * x)``.
 
     Leaves out vectors that are null or hold a null, infinite or NaN component.
     """
@@ -145,7 +145,7 @@ def whole_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     )
     floors = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")))
-    return embeddings.filter(usable).select(F.col("vec_id").cast("long"), floors.alias("v"))
+    return embeddings.filter(usable).select(F.col("vec_id").cast("long"), *keep, floors.alias("v"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
