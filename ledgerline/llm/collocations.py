@@ -11,7 +11,7 @@ fingerprints reach the tasks as a bitmap of fixed size.  A wrong hit there costs
 
 Fingerprints may collide, so results rest on text.  The last pass keeps for each frequent fingerprint of a
 block a pointer to its first occurrence and compares all others with that, word by word and byte by byte; one that
-differs is written out on its own.  Pointers are resolved in the task that holds the text, which thus
+differs gets a pointer of its own.  Pointers are resolved in the task that holds the text, which thus
 materialises frequent phrases only, and the final counts are grouped by phrase, not by fingerprint.
 """
 
@@ -125,6 +125,23 @@ class Block:
             same[np.repeat(rows, sizes)[here != there]] = False
         return same
 
+    def counted(self, max_words: int, known: FrequentMap) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size: pointers to phrases of which ``known`` holds the parts, and how often each occurs.
+
+        A pointer stands for the occurrences that have its fingerprint and its text.  An occurrence with
+        another text has its own pointer, so a phrase may have several.
+        """
+        same = self.same_words()
+        for size, at, keys in self.candidates(max_words, known):
+            _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+            pointer = at[first][group]
+            alike = self.lang[at] == self.lang[pointer]
+            for k in range(size):
+                alike &= (self.words[at + k] == self.words[pointer + k]) & same[at + k] & same[pointer + k]
+            times = np.bincount(group[alike], minlength=len(first))
+            alone = at[~alike]
+            yield size, np.concatenate((at[first][times > 0], alone)), np.concatenate((times[times > 0], np.ones(len(alone), np.int64)))
+
     def written(self, start: int, size: int) -> bytes:
         """The phrase of ``size`` words from word ``start``, with single spaces."""
         return b" ".join(self.text[a:b] for a, b in zip(self.starts[start : start + size], self.ends[start : start + size]))
@@ -205,16 +222,7 @@ def count_phrases(docs: DataFrame, max_words: int = 5, minimum: int = 100) -> Da
 
         for block in _blocks(batches):
             yield rows(list(block.names), [None] * len(block.names), 0, np.bincount(block.lang, minlength=len(block.names)))
-            same = block.same_words()
-            for size, at, keys in block.candidates(max_words, shared.value):
-                _, first, group = np.unique(keys, return_index=True, return_inverse=True)
-                pointer = at[first][group]
-                alike = np.ones(len(at), bool)
-                for k in range(size):
-                    alike &= (block.words[at + k] == block.words[pointer + k]) & same[at + k] & same[pointer + k]
-                times = np.bincount(group[alike], minlength=len(first))
-                starts = np.concatenate((at[first][times > 0], at[~alike]))
-                times = np.concatenate((times[times > 0], np.ones(np.count_nonzero(~alike), np.int64)))
+            for size, starts, times in block.counted(max_words, shared.value):
                 for begin in range(0, len(starts), 100_000):
                     part = starts[begin : begin + 100_000]
                     langs = [block.names[code] for code in block.lang[part]]
