@@ -9,15 +9,18 @@ A phrase is at most as frequent as any phrase inside it.  So words are counted f
 words, then longer phrases made of frequent pairs; what cannot be frequent is never shuffled.  The frequent
 fingerprints reach the tasks as a bitmap of fixed size.  A wrong hit there costs a row and changes no result.
 
-Fingerprints may collide, so results rest on text.  The last pass keeps for each frequent fingerprint of a
-block a pointer to its first occurrence and compares all others with that, word by word and byte by byte; one that
-differs gets a pointer of its own.  Pointers are resolved in the task that holds the text, which thus
-materialises frequent phrases only, and the final counts are grouped by phrase, not by fingerprint.
+Fingerprints may collide, so equal ones are checked.  Within a block all occurrences are compared with the text of the
+first, word by word and byte by byte, and one that differs is counted apart.  Between blocks a second fingerprint, of
+another polynomial, goes with the first: phrases count as one if all 96 bits agree.
+
+With its count, a fingerprint carries a pointer to one of its occurrences.  The last pass over the texts writes out the phrase
+at each pointer, so text is materialised for frequent phrases only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,36 +40,39 @@ STEP = 1 << 20
 # Bits of the map of frequent fingerprints: 8 MB, whatever the input.
 MAP_BITS = 26
 
-BASE = 0x9E3779B97F4A7C15
+BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 WRAP = 1 << 64
 
 
-def _powers(base: int) -> np.ndarray:
-    powers = np.full(STEP, base, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+class Polynomial:
+    """Rabin-Karp fingerprints modulo 2^64: letters weigh ascending powers of an odd ``base``."""
 
+    def __init__(self, base: int):
+        self.base = base
+        self.powers, self.inverse = (np.full(STEP, value, np.uint64) for value in (base, pow(base, -1, WRAP)))
+        for powers in (self.powers, self.inverse):
+            powers[0] = 1
+            np.multiply.accumulate(powers, out=powers)
 
-def fingerprints(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Rabin-Karp fingerprints, modulo 2^64, of every ``letters[start:end]``; both bounds ascend.
+    def fingerprints(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Fingerprints of every ``letters[start:end]``; both bounds ascend.
 
-    ``powers`` holds those of BASE and of its inverse.  Sums run over ``STEP`` letters at a time, so memory does not
-    depend on how long the spans are.
-    """
-    first, last, shift = (np.zeros(len(starts), np.uint64) for _ in range(3))
-    total = np.zeros(1, np.uint64)
-    for at in range(0, len(letters) + 1, STEP):
-        part = letters[at : at + STEP].astype(np.uint64) + np.uint64(1)
-        scaled = np.cumsum(part * powers[0][: len(part)]) * np.uint64(pow(BASE, at, WRAP))
-        sums = np.concatenate((total, total + scaled))
-        begin, stop = np.searchsorted(starts, (at, at + STEP))
-        inside = starts[begin:stop] - at
-        first[begin:stop] = sums[inside]
-        shift[begin:stop] = powers[1][inside] * np.uint64(pow(BASE, -at, WRAP))
-        begin, stop = np.searchsorted(ends, (at, at + STEP))
-        last[begin:stop] = sums[ends[begin:stop] - at]
-        total = sums[-1:]
-    return (last - first) * shift
+        Prefix sums run over ``STEP`` letters at a time, so memory does not depend on how long the spans are.
+        """
+        first, last, shift = (np.zeros(len(starts), np.uint64) for _ in range(3))
+        total = np.zeros(1, np.uint64)
+        for at in range(0, len(letters) + 1, STEP):
+            part = letters[at : at + STEP].astype(np.uint64) + np.uint64(1)
+            scaled = np.cumsum(part * self.powers[: len(part)]) * np.uint64(pow(self.base, at, WRAP))
+            sums = np.concatenate((total, total + scaled))
+            begin, stop = np.searchsorted(starts, (at, at + STEP))
+            inside = starts[begin:stop] - at
+            first[begin:stop] = sums[inside]
+            shift[begin:stop] = self.inverse[inside] * np.uint64(pow(self.base, -at, WRAP))
+            begin, stop = np.searchsorted(ends, (at, at + STEP))
+            last[begin:stop] = sums[ends[begin:stop] - at]
+            total = sums[-1:]
+        return (last - first) * shift
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -76,28 +82,43 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """The words of some texts, each with its language, piece and fingerprint."""
+    """The words of some texts, each with its language, piece, place and fingerprints.
 
-    def __init__(self, texts: list[bytes], langs: list[str], powers: tuple[np.ndarray, np.ndarray]):
-        self.text, self.powers = b"\n".join([b"", *texts, b""]).translate(TABLE), powers
+    ``rows`` holds a number for each text that another pass finds again.
+    """
+
+    def __init__(self, texts: list[bytes], langs: list[str], rows: list[int], polynomials: tuple[Polynomial, Polynomial]):
+        self.text, self.polynomials = b"\n".join([b"", *texts, b""]).translate(TABLE), polynomials
         self.letters = np.frombuffer(self.text, np.uint8)
         word = (self.letters != 10) & (self.letters != 32)
         edges = np.flatnonzero(word[1:] != word[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
         self.piece = np.searchsorted(np.flatnonzero(self.letters == 10), self.starts)
         self.names, codes = np.unique(np.array([lang.encode() for lang in langs], object), return_inverse=True)
-        text_ends = np.cumsum([len(text) + 1 for text in texts])
-        self.lang = codes[np.searchsorted(text_ends, self.starts)]
-        self.words = fingerprints(self.letters, self.starts, self.ends, powers)
+        source = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), self.starts)
+        self.lang = codes[source]
+        self.place = np.array(rows, np.int64).view(np.uint64)[source] + np.arange(len(source), dtype=np.uint64)
+        self.place -= np.searchsorted(source, source).astype(np.uint64)
+        # Mixed, or a letter moved from one word to the next would leave a phrase's polynomial as it is.
+        self.words, self.check = (_mixed(p.fingerprints(self.letters, self.starts, self.ends)) for p in polynomials)
         flat = np.frombuffer(b"\n".join([b"", *self.names]) + b"\n", np.uint8)
         bounds = np.cumsum([1] + [len(name) + 1 for name in self.names])
-        self.seeds = fingerprints(flat, bounds[:-1], bounds[1:] - 1, powers)
+        self.seeds = polynomials[0].fingerprints(flat, bounds[:-1], bounds[1:] - 1)
 
     def phrases(self, size: int, at: np.ndarray) -> np.ndarray:
-        """Keys of the phrases of ``size`` words that start at the words ``at``; other languages have other keys."""
-        own = fingerprints(self.words, at, at + size, self.powers)
+        """Keys of the phrases of ``size`` words that start at the words ``at``, which ascend; other languages have other keys."""
+        own = self.polynomials[0].fingerprints(self.words, at, at + size)
         return _mixed(_mixed(own) + self.seeds[self.lang[at]] * np.uint64(2) + np.uint64(size)).view(np.int64)
 
+    def checks(self, size: int, at: np.ndarray) -> np.ndarray:
+        """Second fingerprints of the same phrases, 32 bits each."""
+        own = _mixed(self.polynomials[1].fingerprints(self.check, at, at + size))
+        return (own >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+    def places(self, size: int, at: np.ndarray) -> np.ndarray:
+        """Pointers to the phrases of ``size`` words at ``at``, the same in every pass."""
+        return _mixed(self.place[at] * np.uint64(BASES[1]) + np.uint64(size)).view(np.int64)
+
     def candidates(self, max_words: int, known: FrequentMap) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each size: the words that start a phrase whose parts ``known`` calls frequent, and the phrases' keys."""
         fits = np.ones(len(self.starts), bool)
@@ -125,14 +146,16 @@ class Block:
             same[np.repeat(rows, sizes)[here != there]] = False
         return same
 
-    def counted(self, max_words: int, known: FrequentMap) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size: pointers to phrases of which ``known`` holds the parts, and how often each occurs.
+    def counted(self, sizes: range, known: FrequentMap) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each of ``sizes``: starts of the phrases whose parts ``known`` holds, and how often each occurs.
 
-        A pointer stands for the occurrences that have its fingerprint and its text.  An occurrence with
-        another text has its own pointer, so a phrase may have several.
+        A start stands for the occurrences that have its fingerprint and its text.  An occurrence with
+        another text has its own start, so a phrase may have several.
         """
         same = self.same_words()
-        for size, at, keys in self.candidates(max_words, known):
+        for size, at, keys in self.candidates(sizes[-1], known):
+            if size not in sizes:
+                continue
             _, first, group = np.unique(keys, return_index=True, return_inverse=True)
             pointer = at[first][group]
             alike = self.lang[at] == self.lang[pointer]
@@ -140,7 +163,10 @@ class Block:
                 alike &= (self.words[at + k] == self.words[pointer + k]) & same[at + k] & same[pointer + k]
             times = np.bincount(group[alike], minlength=len(first))
             alone = at[~alike]
-            yield size, np.concatenate((at[first][times > 0], alone)), np.concatenate((times[times > 0], np.ones(len(alone), np.int64)))
+            starts = np.concatenate((at[first][times > 0], alone))
+            times = np.concatenate((times[times > 0], np.ones(len(alone), np.int64)))
+            order = np.argsort(starts)
+            yield size, starts[order], times[order]
 
     def written(self, start: int, size: int) -> bytes:
         """The phrase of ``size`` words from word ``start``, with single spaces."""
@@ -170,67 +196,85 @@ class FrequentMap:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """The texts of a task in blocks of about ``BLOCK_BYTES`` or one longer text."""
-    powers = _powers(BASE), _powers(pow(BASE, -1, WRAP))
-    texts, langs, held = [], [], 0
+    polynomials = tuple(Polynomial(base) for base in BASES)
+    texts, langs, rows, held = [], [], [], 0
     for batch in batches:
-        for text, lang in zip(batch["text"], batch["lang"]):
+        for text, lang, row in zip(batch["text"], batch["lang"].to_pylist(), batch["row"].to_pylist()):
             text = text.as_buffer().to_pybytes() if text.is_valid else b""
             if texts and held + len(text) > BLOCK_BYTES:
-                yield Block(texts, langs, powers)
-                texts, langs, held = [], [], 0
+                yield Block(texts, langs, rows, polynomials)
+                texts, langs, rows, held = [], [], [], 0
             texts.append(text)
-            langs.append(lang.as_py())
+            langs.append(lang)
+            rows.append(row)
             held += len(text)
     if texts:
-        yield Block(texts, langs, powers)
+        yield Block(texts, langs, rows, polynomials)
+
 
+def _frequent(texts: DataFrame, sizes: range, known: FrequentMap, minimum: int) -> DataFrame:
+    """Fingerprints, count and pointer of the phrases of ``sizes`` words that occur ``minimum`` times.
 
-def _count_keys(texts: DataFrame, sizes: range, known: FrequentMap, minimum: int) -> DataFrame:
-    """Keys of the phrases of ``sizes`` words that occur ``minimum`` times, as far as ``known`` allows them."""
+    ``known`` must hold the frequent phrases of one word less than the first of ``sizes``.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            for size, _, keys in block.candidates(sizes[-1], shared.value):
-                if size in sizes:
-                    found, times = np.unique(keys, return_counts=True)
-                    yield pa.record_batch({"key": found, "times": times.astype(np.int64)})
+            for size, starts, times in block.counted(sizes, shared.value):
+                columns = [block.phrases(size, starts), block.checks(size, starts), times.astype(np.int64), block.places(size, starts)]
+                yield pa.record_batch(columns, ["key", "check", "times", "place"])
 
-    counts = texts.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
-    return counts.filter(F.col("times") >= minimum).select("key")
+    counts = texts.mapInArrow(count, "key long, check int, times long, place long").groupBy("key", "check")
+    return counts.agg(F.sum("times").alias("f"), F.min("place").alias("place")).filter(F.col("f") >= minimum)
 
 
 def count_phrases(docs: DataFrame, max_words: int = 5, minimum: int = 100) -> DataFrame:
-    """Exact counts per language of all phrases of 1 to ``max_words`` words that occur at least ``minimum`` times.
+    """Counts per language of all phrases of 1 to ``max_words`` words that occur at least ``minimum`` times.
 
     Returns ``lang``, ``phrase`` (lower-cased A-Z, words joined by one space), ``size`` (words) and ``f``.  A row of
     ``size`` 0 and null ``phrase`` holds the number of all words of its language.  Null texts are empty, a null
-    language is ``und``, repeated rows count again, other columns are ignored.
+    language is ``und``, and repeated rows count again.
     """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
-    known = FrequentMap()
+    texts = docs.select(
+        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
+        F.col("text").cast("string").alias("text"),
+        F.xxhash64(*[docs[name] for name in docs.columns]).alias("row"),
+    )
+    known, pointers, levels = FrequentMap(), FrequentMap(), []
     for sizes in (range(1, 2), range(2, 3), range(3, max_words + 1)):
         if sizes and sizes[-1] <= max_words:
-            known.add(_count_keys(texts, sizes, known, minimum), sizes[-1])
-    shared = texts.sparkSession.sparkContext.broadcast(known)
+            levels.append(staged(_frequent(texts, sizes, known, minimum), "phrase-counts"))
+            known.add(levels[-1].select("key"), sizes[-1])
+            pointers.add(levels[-1].select(F.col("place").alias("key")), 0)
+    shared = texts.sparkSession.sparkContext.broadcast((known, pointers))
 
     def write_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(langs, phrases, size, times):
-            names = pa.array(langs, pa.binary()).cast(pa.string())
-            written = pa.array(phrases, pa.binary()).cast(pa.string())
-            return pa.record_batch({"lang": names, "phrase": written, "size": np.full(len(langs), size, np.int32), "f": np.asarray(times, np.int64)})
+        def rows(keys, checks, langs, phrases, size, times):
+            names, written = (pa.array(strings, pa.binary()).cast(pa.string()) for strings in (langs, phrases))
+            columns = [keys, checks, names, written, np.full(len(langs), size, np.int32), times]
+            return pa.record_batch(columns, ["key", "check", "lang", "phrase", "size", "words"])
 
+        known, pointers = shared.value
         for block in _blocks(batches):
-            yield rows(list(block.names), [None] * len(block.names), 0, np.bincount(block.lang, minlength=len(block.names)))
-            for size, starts, times in block.counted(max_words, shared.value):
-                for begin in range(0, len(starts), 100_000):
-                    part = starts[begin : begin + 100_000]
-                    langs = [block.names[code] for code in block.lang[part]]
-                    yield rows(langs, [block.written(start, size) for start in part], size, times[begin : begin + 100_000])
-
-    found = texts.mapInArrow(write_out, "lang string, phrase string, size int, f long")
-    counts = found.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f"))
-    return counts.filter((F.col("size") == 0) | (F.col("f") >= minimum))
+            n = len(block.names)
+            totals = np.bincount(block.lang, minlength=n).astype(np.int64)
+            yield rows(np.zeros(n, np.int64), np.zeros(n, np.int32), list(block.names), [None] * n, 0, totals)
+            for size, at, keys in block.candidates(max_words, known):
+                chosen = pointers.holds(block.places(size, at))
+                at, first = at[chosen], np.unique(keys[chosen], return_index=True)[1]
+                at = at[np.sort(first)]
+                langs = [block.names[code] for code in block.lang[at]]
+                phrases = [block.written(start, size) for start in at]
+                yield rows(block.phrases(size, at), block.checks(size, at), langs, phrases, size, np.zeros(len(at), np.int64))
+
+    columns = "key long, check int, lang string, phrase string, size int, words long"
+    written = staged(texts.mapInArrow(write_out, columns), "phrase-texts")
+    totals = written.filter("size = 0").groupBy("lang").agg(F.sum("words").alias("f"))
+    found = written.filter("size > 0").dropDuplicates(["key", "check"]).join(reduce(DataFrame.unionByName, levels), ["key", "check"])
+    return found.select("lang", "phrase", "size", "f").unionByName(
+        totals.select("lang", F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("size"), "f")
+    )
 
 
 def _exact(count: str, digits: int) -> Column:

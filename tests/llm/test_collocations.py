@@ -61,33 +61,38 @@ def test_collocations_match_plain_counting(spark):
 
 @pytest.mark.parametrize("bits", [64, 2, 0])
 def test_colliding_fingerprints_change_no_count(monkeypatch, bits):
-    exact = collocations.fingerprints
-    monkeypatch.setattr(collocations, "fingerprints", lambda *args: exact(*args) & np.uint64((1 << bits) - 1))
+    exact = collocations.Polynomial.fingerprints
+    monkeypatch.setattr(collocations.Polynomial, "fingerprints", lambda *args: exact(*args) & np.uint64((1 << bits) - 1))
     monkeypatch.setattr(collocations, "BLOCK_BYTES", 5000)
     rows = made_up_rows()
     found = Counter()
     for block in collocations._blocks(iter([to_batch(rows)])):
-        for size, starts, times in block.counted(3, collocations.FrequentMap()):
+        for size, starts, times in block.counted(range(1, 4), collocations.FrequentMap()):
             for start, n in zip(starts, times):
                 found[block.names[block.lang[start]].decode(), tuple(block.written(start, size).decode().split(" "))] += n
     plain, _ = count_in_python(rows, 3)
     assert found == Counter({(lang, phrase): n for lang, phrases in plain.items() for phrase, n in phrases.items()})
 
 
+def test_moved_letters_change_the_fingerprint():
+    (block,) = collocations._blocks(iter([to_batch([(0, "the and\nthed an\nth eand", "en")])]))
+    starts = np.array([0, 2, 4])
+    assert len(set(block.phrases(2, starts).tolist())) == len(set(block.checks(2, starts).tolist())) == 3
+
+
 def to_batch(rows):
     import pyarrow as pa
 
-    return pa.record_batch({"text": pa.array([r[1] for r in rows], pa.string()), "lang": [r[2] or "und" for r in rows]})
+    return pa.record_batch({"text": pa.array([r[1] for r in rows], pa.string()), "lang": [r[2] or "und" for r in rows], "row": range(len(rows))})
 
 
 def test_long_spans_have_the_fingerprint_of_short_ones(monkeypatch):
     letters = np.frombuffer(b"abcabc" * 50, np.uint8)
     starts = np.arange(0, 290, 3)
     monkeypatch.setattr(collocations, "STEP", 7)
-    powers = collocations._powers(collocations.BASE), collocations._powers(pow(collocations.BASE, -1, 1 << 64))
-    found = collocations.fingerprints(letters, starts, starts + 9, powers)
+    found = collocations.Polynomial(12345).fingerprints(letters, starts, starts + 9)
     assert len(set(found.tolist())) == 1
-    assert found[0] == sum((letter + 1) * pow(collocations.BASE, i, 1 << 64) for i, letter in enumerate(b"abcabcabc")) % (1 << 64)
+    assert found[0] == sum((letter + 1) * pow(12345, i) for i, letter in enumerate(b"abcabcabc")) % (1 << 64)
 
 
 def test_no_texts_and_clashing_columns(spark, no_docs, odd_docs):
