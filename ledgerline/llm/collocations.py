@@ -11,7 +11,7 @@ fingerprints reach the tasks as a bitmap of fixed size.  A wrong hit there costs
 
 Fingerprints may collide, so equal ones are checked.  Within a block all occurrences are compared with the text of the
 first, word by word and byte by byte, and one that differs is counted apart.  Between blocks a second fingerprint, of
-another polynomial, goes with the first: phrases count as one if all 96 bits agree.
+another polynomial, goes with the first: phrases count as one if all 80 bits agree.
 
 With its count, a fingerprint carries a pointer to one of its occurrences.  The last pass over the texts writes out the phrase
 at each pointer, so text is materialised for frequent phrases only.
@@ -111,13 +111,13 @@ class Block:
         return _mixed(_mixed(own) + self.seeds[self.lang[at]] * np.uint64(2) + np.uint64(size)).view(np.int64)
 
     def checks(self, size: int, at: np.ndarray) -> np.ndarray:
-        """Second fingerprints of the same phrases, 32 bits each."""
+        """Second fingerprints of the same phrases, 16 bits each."""
         own = _mixed(self.polynomials[1].fingerprints(self.check, at, at + size))
-        return (own >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        return (own >> np.uint64(48)).astype(np.uint16).view(np.int16)
 
     def places(self, size: int, at: np.ndarray) -> np.ndarray:
-        """Pointers to the phrases of ``size`` words at ``at``, the same in every pass."""
-        return _mixed(self.place[at] * np.uint64(BASES[1]) + np.uint64(size)).view(np.int64)
+        """Pointers to the phrases of ``size`` words at ``at``, the same in every pass: 32 bits, which few occurrences share."""
+        return (_mixed(self.place[at] * np.uint64(BASES[1]) + np.uint64(size)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
     def candidates(self, max_words: int, known: FrequentMap) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each size: the words that start a phrase whose parts ``known`` calls frequent, and the phrases' keys."""
@@ -225,7 +225,7 @@ def _frequent(texts: DataFrame, sizes: range, known: FrequentMap, minimum: int)
                 columns = [block.phrases(size, starts), block.checks(size, starts), times.astype(np.int64), block.places(size, starts)]
                 yield pa.record_batch(columns, ["key", "check", "times", "place"])
 
-    counts = texts.mapInArrow(count, "key long, check int, times long, place long").groupBy("key", "check")
+    counts = texts.mapInArrow(count, "key long, check short, times long, place int").groupBy("key", "check")
     return counts.agg(F.sum("times").alias("f"), F.min("place").alias("place")).filter(F.col("f") >= minimum)
 
 
@@ -246,7 +246,9 @@ def count_phrases(docs: DataFrame, max_words: int = 5, minimum: int = 100) -> Da
         if sizes and sizes[-1] <= max_words:
             levels.append(staged(_frequent(texts, sizes, known, minimum), "phrase-counts"))
             known.add(levels[-1].select("key"), sizes[-1])
-            pointers.add(levels[-1].select(F.col("place").alias("key")), 0)
+            # A pointer's bits twice, since the map looks at the highest and the lowest ones.
+            low = F.col("place").cast("long").bitwiseAND(0xFFFFFFFF)
+            pointers.add(levels[-1].select(F.shiftleft(low, 32).bitwiseOR(low).alias("key")), 0)
     shared = texts.sparkSession.sparkContext.broadcast((known, pointers))
 
     def write_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,16 +261,17 @@ def count_phrases(docs: DataFrame, max_words: int = 5, minimum: int = 100) -> Da
         for block in _blocks(batches):
             n = len(block.names)
             totals = np.bincount(block.lang, minlength=n).astype(np.int64)
-            yield rows(np.zeros(n, np.int64), np.zeros(n, np.int32), list(block.names), [None] * n, 0, totals)
+            yield rows(np.zeros(n, np.int64), np.zeros(n, np.int16), list(block.names), [None] * n, 0, totals)
             for size, at, keys in block.candidates(max_words, known):
-                chosen = pointers.holds(block.places(size, at))
+                low = block.places(size, at).view(np.uint32).astype(np.uint64)
+                chosen = pointers.holds(low << np.uint64(32) | low)
                 at, first = at[chosen], np.unique(keys[chosen], return_index=True)[1]
                 at = at[np.sort(first)]
                 langs = [block.names[code] for code in block.lang[at]]
                 phrases = [block.written(start, size) for start in at]
                 yield rows(block.phrases(size, at), block.checks(size, at), langs, phrases, size, np.zeros(len(at), np.int64))
 
-    columns = "key long, check int, lang string, phrase string, size int, words long"
+    columns = "key long, check short, lang string, phrase string, size int, words long"
     written = staged(texts.mapInArrow(write_out, columns), "phrase-texts")
     totals = written.filter("size = 0").groupBy("lang").agg(F.sum("words").alias("f"))
     found = written.filter("size > 0").dropDuplicates(["key", "check"]).join(reduce(DataFrame.unionByName, levels), ["key", "check"])
