@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -31,8 +31,10 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # Pieces remembered by one worker, and the longest of them in characters.
 CACHED_PIECES = 400_000
 CACHED_LENGTH = 64
-# Characters of text that are cut and merged together.
-GROUP_LENGTH = 2_000_000
+# Characters of text that are cut and merged together; a merge takes about 150 bytes for each.
+GROUP_LENGTH = 400_000
+# Rows of a batch whose results are held at once.
+ROWS_HELD = 500
 SEPARATOR = b"\xff"
 
 
@@ -154,34 +156,65 @@ def _in_groups(texts: Iterable[str], size: int) -> Iterator[list[str]]:
         yield group
 
 
+def _encoder(kept: dict, pattern: str) -> Callable[[pa.Array], list[np.ndarray]]:
+    """A function from texts to their token ids.  ``kept`` holds the encoder, with the pieces it remembers, for later tasks."""
+    encoder = kept.setdefault("encoder", None) or PieceEncoder(kept["ranks"])
+    kept["encoder"] = encoder
+    pieces = regex.compile(pattern)
+
+    def encode_texts(texts: pa.Array) -> list[np.ndarray]:
+        found = []
+        for group in _in_groups((text.as_py() or "" for text in texts), GROUP_LENGTH):
+            cut = [pieces.findall(text) for text in group]
+            new = set().union(*cut).difference(encoder)
+            encoder.add(new)
+            found += [np.fromiter(chain.from_iterable(map(encoder.__getitem__, text)), np.int32) for text in cut]
+            encoder.forget(new)
+        return found
+
+    return encode_texts
+
+
+def _id_lists(found: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(ids) for ids in found]))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.empty(0, np.int32))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and ``ids`` (array of token ids) of every whole text.
 
     Null and empty texts give an empty array; repeated rows stay; other columns
     are ignored.  Special tokens are not recognised: their strings are text.
     """
-    # As large as the vocabulary file.  A worker keeps its encoder here, with the pieces it
-    # remembers, from one task to the next.
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})  # as large as the vocabulary file
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_texts = _encoder(shared.value, pattern)
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _id_lists(encode_texts(batch["text"]))})
+
+    return _texts(docs).mapInArrow(encode_batches, "doc_id long, ids array<int>")
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """As ``encode`` followed by ``decode``, in one pass with one worker and one vocabulary a task."""
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
-    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, pieces = shared.value, regex.compile(pattern)
-        encoder = kept.setdefault("encoder", None) or PieceEncoder(kept["ranks"])
-        kept["encoder"] = encoder
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_texts = _encoder(shared.value, pattern)
+        tokens = {rank: token for token, rank in shared.value["ranks"].items()}
         for batch in batches:
-            found = []
-            for texts in _in_groups((text.as_py() or "" for text in batch["text"]), GROUP_LENGTH):
-                cut = [pieces.findall(text) for text in texts]
-                new = set().union(*cut).difference(encoder)
-                encoder.add(new)
-                found += [np.fromiter(chain.from_iterable(map(encoder.__getitem__, text)), np.int32) for text in cut]
-                encoder.forget(new)
-            offsets = np.concatenate(([0], np.cumsum([len(ids) for ids in found]))).astype(np.int32)
-            values = np.concatenate(found) if found else np.empty(0, np.int32)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(offsets, values)})
+            for start in range(0, len(batch), ROWS_HELD):
+                part = batch.slice(start, ROWS_HELD)
+                found = encode_texts(part["text"])
+                decoded = [b"".join(map(tokens.__getitem__, ids.tolist())) for ids in found]
+                yield pa.record_batch({"doc_id": part["doc_id"], "ids": _id_lists(found), "decoded": pa.array(decoded, pa.binary())})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(encode_texts, "doc_id long, ids array<int>")
+    return _texts(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -200,7 +233,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token count of every text, with SHA-256 digests of its ids and of the bytes decoded from them."""
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decode(encode(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),

@@ -231,12 +231,14 @@ def _listed(spans: str) -> Column:
     )
 
 
+def _count_of(kind: int) -> Column:
+    # The lambda takes the span alone: a second parameter would be its position.
+    return F.size(F.filter("base", lambda span: span["kind_order"] == kind)).cast("long")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of the pattern spans, and all spans."""
     found = find_secrets(read_corpus_table(spark, data_dir, "documents"))
-    counts = [
-        F.size(F.filter("base", lambda s, i=i: s["kind_order"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(KINDS[:3])
-    ]
+    counts = [_count_of(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:3])]
     digest = F.sha2(_listed("base").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, _listed("found").alias("spans"))

@@ -313,3 +313,31 @@ def test_passages_and_vectors_of_odd_and_empty_tables(spark, odd_docs, no_docs):
     assert passages.shared_passages(no_docs).count() == 0
     empty = nearest.whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert nearest.top_inner_products(empty, empty, 3).count() == 0
+
+
+def test_secret_counts_and_digest_match_plain_patterns(spark, data_root):
+    """Counts per pattern and the digest of their spans, over all stored documents."""
+    patterns = [
+        (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 12),
+        (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
+        (r"[0-9a-f]+", lambda m: len(m[0]) >= 16),
+    ]
+    expected = {}
+    for row in read_corpus_table(spark, f"{data_root}/odd", "documents").collect():
+        spans = [(m.start(), kind, m.end()) for kind, (p, keep) in enumerate(patterns) for m in re.finditer(p, row.text or "", re.A) if keep(m)]
+        listed = ",".join(f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
+        counts = Counter(kind for _, kind, _ in spans)
+        expected.setdefault(row.doc_id, []).append((counts[0], counts[1], counts[2], hashlib.sha256(listed.encode()).hexdigest()))
+    found = {}
+    for row in secret_scan.secret_scan(spark, f"{data_root}/odd").collect():
+        found.setdefault(row.doc_id, []).append((row.n_assign, row.n_access, row.n_hex, row.base_sha256))
+    assert {i: sorted(rows) for i, rows in found.items()} == {i: sorted(rows) for i, rows in expected.items()}
+    assert any(row[2] > 1 for rows in found.values() for row in rows)
+
+
+def test_one_pass_decodes_as_two_do(spark, odd_docs):
+    ranks = byte_pairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY_FILE))
+    once = byte_pairs.encode_and_decode(odd_docs, ranks).collect()
+    twice = byte_pairs.decode(byte_pairs.encode(odd_docs, ranks), ranks).collect()
+    assert sorted(once, key=str) == sorted(twice, key=str)
+    assert [bytes(r.decoded).decode() for r in once] == [r.text or "" for r in odd_docs.collect()]
