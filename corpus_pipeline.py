@@ -58,9 +58,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, checked by decoding them: ``doc_id``, ``ids``, ``n_tokens`` and the decoded text."""
+    """Token ids of every document and the text decoded from them: ``doc_id``, ``ids``, ``n_tokens`` and ``text``."""
     ranks = byte_pairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY_FILE))
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    decoded = byte_pairs.encode_and_decode(docs, ranks)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 
