@@ -15,18 +15,20 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import key_to_date
 from ..operators.dedup import BROADCAST_KEYS_LIMIT, drop_incomplete, is_incomplete, keyed_batch, mark_known, new_rows
 from ..operators.landing import latest_landing
-from ..schemas import CONTENT_COLUMNS, WAREHOUSE, WAREHOUSE_COLUMNS
+from ..schemas import CONTENT_COLUMNS, LOAD_LOG, WAREHOUSE, WAREHOUSE_COLUMNS
 from ..session import work_folder
 from ..sources.batches import latest_landed_key, read_batch
 from ..sources.tables import both_histories, daily_batches, table_path
-from ..sources.warehouse import ParquetWarehouse, Warehouse
+from ..sources.warehouse import ParquetWarehouse, Warehouse, stage
 
 # Days between the run day and the batch key of each feed.
 DAY_OFFSET = {"forum": 0, "news": 1}
@@ -153,17 +155,29 @@ class LoadResult:
     count: int
 
 
-def load_rows(batch: DataFrame, warehouse: Warehouse, broadcast_limit: int = BROADCAST_KEYS_LIMIT) -> LoadResult:
+def load_rows(
+    batch: DataFrame,
+    warehouse: Warehouse,
+    broadcast_limit: int = BROADCAST_KEYS_LIMIT,
+    run: tuple[str, str, dt.datetime | None] | None = None,
+) -> LoadResult:
     """Append the complete rows of ``batch`` whose hash ``warehouse`` has not seen.
 
-    The new rows are computed against history as it stands, written once by
-    the warehouse, and counted from what was written, so the count is the
-    number appended (a rerun appends nothing and counts 0).
+    The new rows are computed against history as it stands and staged before they
+    are counted and appended, so the count is the number appended (a rerun appends nothing and counts 0).
+    ``run`` names the feed, batch key and time (default: now) of the load for the warehouse's log.
     """
     keyed = keyed_batch(batch.select(*CONTENT_COLUMNS))
     fresh = new_rows(keyed, warehouse.hashes(), broadcast_limit=broadcast_limit)
-    appended = warehouse.append(fresh.select(*WAREHOUSE_COLUMNS))
-    return LoadResult(appended, appended.count())
+    fresh = warehouse.admitted(fresh).select(*WAREHOUSE_COLUMNS)
+    if run is None:
+        appended = warehouse.append(fresh)
+        return LoadResult(appended, appended.count())
+    fresh = stage(batch.sparkSession, fresh, "new-rows")
+    count, (read, dropped) = fresh.count(), batch.agg(F.count(F.lit(1)), F.count_if(is_incomplete())).first()
+    feed, key, run_time = run
+    entry = (feed, key, run_time or dt.datetime.now(dt.timezone.utc), "loaded", read, dropped, read - dropped - count, count)
+    return LoadResult(warehouse.append(fresh, batch.sparkSession.createDataFrame([entry], LOAD_LOG)), count)
 
 
 def default_warehouse(spark: SparkSession, data_dir: str, feed: str, root: str | None = None) -> ParquetWarehouse:
@@ -200,11 +214,12 @@ def load_day(
     """
     if landing:
         root = f"{landing.rstrip('/')}/batches"
-        batch = read_batch(spark, root, feed, key_for(run_date, feed) if run_date else latest_landed_key(spark, root, feed))
+        key = key_for(run_date, feed) if run_date else latest_landed_key(spark, root, feed)
+        batch = read_batch(spark, root, feed, key)
     else:
-        run_date = run_date or latest_run_date(spark, data_dir, feed)
-        batch = latest_landing(daily_batches(spark, data_dir), feed, key_for(run_date, feed))
-    return load_rows(batch, warehouse or default_warehouse(spark, data_dir, feed))
+        key = key_for(run_date or latest_run_date(spark, data_dir, feed), feed)
+        batch = latest_landing(daily_batches(spark, data_dir), feed, key)
+    return load_rows(batch, warehouse or default_warehouse(spark, data_dir, feed), run=(feed, key, None))
 
 
 def _day_load_sql(feed: str) -> str:
@@ -285,63 +300,144 @@ def backfill_rows(spark: SparkSession, data_dir: str, histories: DataFrame | Non
     return first_occurrence_rows(fresh, ["batch_key"], ["feed", "dup_hash"])
 
 
-def backfill_load(
-    spark: SparkSession,
-    data_dir: str,
-    warehouses: dict[str, Warehouse] | None = None,
-) -> DataFrame:
-    """Catch up every batch day of both feeds, in day order, final landings only.
+def load_days(spark: SparkSession, batches: DataFrame, runs: DataFrame, warehouses: dict[str, Warehouse]) -> DataFrame:
+    """Load many days in day order, each against history and the days before it; returns the appended rows.
 
-    The rows to append are computed once and staged; each day's rows are then
-    appended to the feed's warehouse before the next day's.  A crash part-way
+    ``runs`` holds ``feed``, ``batch_key`` and ``run_time`` of each load, and ``batches`` the rows that
+    it finds, with feed and batch key; a run without rows is logged as missing.  The rows
+    to append are computed once and staged; each day's rows are then appended to the
+    feed's warehouse before the next day's, together with the run's log row.  A crash part-way
     leaves whole days appended, and a rerun appends nothing already loaded.
     """
-    warehouses = warehouses or {f: default_warehouse(spark, data_dir, f) for f in FEEDS}
-    hist = None
+    keyed, parts = keyed_batch(batches.select("feed", "batch_key", *CONTENT_COLUMNS)), []
+    history = reduce(
+        DataFrame.unionByName, [wh.hashes().select(F.lit(feed).alias("feed"), "dup_hash") for feed, wh in warehouses.items()]
+    )
     for feed, wh in warehouses.items():
-        part = wh.hashes().withColumn("feed", F.lit(feed)).select("feed", "dup_hash")
-        hist = part if hist is None else hist.unionByName(part)
-    path = work_folder(spark, "backfill")
+        parts.append(wh.admitted(keyed.filter(F.col("feed") == feed)))
+    fresh = new_rows(reduce(DataFrame.unionByName, parts), history, keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
+    fresh = first_occurrence_rows(fresh, ["batch_key"], ["feed", "dup_hash"])
+    path = work_folder(spark, "days")
     # Few files per day, while AQE still splits a day too large for one task.
-    backfill_rows(spark, data_dir, hist).hint("rebalance", "feed", "batch_key").write.partitionBy("feed", "batch_key").parquet(path)
-    days = spark.read.schema(BACKFILL_STAGED).parquet(path).select("feed", "batch_key").distinct().orderBy("feed", "batch_key").collect()
-    by_feed: dict[str, list[str]] = {}
-    for feed, key in days:
-        by_feed.setdefault(feed, []).append(key)
-
-    adopted: list[str] = []
-
-    def append_days(feed: str) -> None:
-        wh = warehouses[feed]
-        for key in by_feed.get(feed, []):
-            day = f"{path}/feed={feed}/batch_key={key}"
-            if isinstance(wh, ParquetWarehouse):
-                # The staged day already holds exactly the warehouse columns: commit it by a move.
-                adopted.append(wh.adopt(day, label=f"day-{feed}-{key}"))
-            else:
-                wh.append(spark.read.schema(WAREHOUSE).parquet(day))
+    fresh.hint("rebalance", "feed", "batch_key").write.partitionBy("feed", "batch_key").parquet(path)
+    staged = spark.read.schema(BACKFILL_STAGED).parquet(path)
+
+    day = ["feed", "batch_key"]
+    read = batches.groupBy(*day).agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(is_incomplete()).alias("dropped"))
+    log = runs.join(read, day, "left").join(staged.groupBy(*day).agg(F.count(F.lit(1)).alias("appended")), day, "left")
+    status = F.when(F.col("rows_read").isNull(), "missing").otherwise("loaded").alias("status")
+    log = log.select(*day, "run_time", status, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_read", "dropped", "appended")])
+    log = log.withColumn("known", F.col("rows_read") - F.col("dropped") - F.col("appended"))
+    log = stage(spark, log.select(*LOAD_LOG.names), "load-log")
+
+    def append_days(feed: str) -> list[tuple[str, str, str]]:
+        wh, own, moved = warehouses[feed], log.filter(F.col("feed") == feed), []
+        # One row per calendar day.
+        days = [row.batch_key for row in own.filter("appended > 0").select("batch_key").distinct().orderBy("batch_key").collect()]
+        wh.write_log(own.filter("appended = 0"))
+        if not isinstance(wh, ParquetWarehouse):
+            for key in days:
+                wh.append(spark.read.schema(WAREHOUSE).parquet(f"{path}/feed={feed}/batch_key={key}"), own.filter((F.col("batch_key") == key) & (F.col("appended") > 0)))
+            return moved
+        # The staged days already hold exactly the warehouse columns: commit each by a move.
+        name = wh.new_load("day")
+        if days:
+            wh.write_log(own.filter("appended > 0"), F.concat(F.lit(f"{name}-{feed}-"), F.col("batch_key")))
+        return [(feed, key, wh.adopt(f"{path}/feed={feed}/batch_key={key}", f"{name}-{feed}-{key}")) for key in days]
 
     # Feeds have separate warehouses, so their day sequences run side by side;
     # within a feed each day is appended before the next.
     with ThreadPoolExecutor(max_workers=max(1, len(warehouses))) as pool:
-        list(pool.map(append_days, list(warehouses)))
-    parts = []
+        adopted = [place for places in pool.map(append_days, list(warehouses)) for _, _, place in places]
+    out = []
     if adopted:
         moved = spark.read.schema(WAREHOUSE).parquet(*adopted).withColumn("_file", F.input_file_name())
         label = r"-day-([^/]+)-([0-9]+)/[^/]*$"
-        parts.append(
-            moved.select(
-                F.regexp_extract("_file", label, 1).alias("feed"), F.regexp_extract("_file", label, 2).alias("batch_key"), *WAREHOUSE_COLUMNS
-            )
-        )
-    if len(adopted) < len(days):
-        parts.append(spark.read.schema(BACKFILL_STAGED).parquet(path).select(*BACKFILL_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], BACKFILL_STAGED).select(*BACKFILL_COLUMNS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        columns = [F.regexp_extract("_file", label, group).alias(name) for group, name in enumerate(day, 1)]
+        out.append(moved.select(*columns, *WAREHOUSE_COLUMNS))
+    if not all(isinstance(wh, ParquetWarehouse) for wh in warehouses.values()):
+        out.append(spark.read.schema(BACKFILL_STAGED).parquet(path).select(*BACKFILL_COLUMNS))
+    return reduce(DataFrame.unionByName, out) if out else spark.createDataFrame([], BACKFILL_STAGED).select(*BACKFILL_COLUMNS)
+
+
+def backfill_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouses: dict[str, Warehouse] | None = None,
+) -> DataFrame:
+    """Catch up every batch day of both feeds, in day order, final landings only; returns the appended rows."""
+    warehouses = warehouses or {f: default_warehouse(spark, data_dir, f) for f in FEEDS}
+    batches = latest_batches(spark, data_dir)
+    runs = batches.select("feed", "batch_key").distinct().withColumn("run_time", F.current_timestamp())
+    return load_days(spark, batches, runs, warehouses)
+
+
+# ----------------------------------------------------------------------------
+# Scheduled runs and their log
+# ----------------------------------------------------------------------------
+
+# Hour (UTC) at which a feed's daily load starts.
+LOAD_HOUR = 9
+
+
+def scheduled_time(feed: str | F.Column = "feed", key: str | F.Column = "batch_key") -> F.Column:
+    """When the batch of ``key`` is loaded: 09:00 UTC on the feed's run day; null for a key that is no date."""
+    feed, offset = F.col(feed) if isinstance(feed, str) else feed, F.lit(0)
+    for name, days in DAY_OFFSET.items():
+        offset = F.when(feed == name, F.lit(days)).otherwise(offset)
+    return F.timestamp_seconds((F.unix_date(key_to_date(key)) + offset).cast("long") * 86400 + LOAD_HOUR * 3600)
+
+
+def pending_runs(runs: DataFrame, warehouses: dict[str, Warehouse]) -> DataFrame:
+    """Those of ``runs`` that the warehouses' logs do not hold yet."""
+    done = reduce(DataFrame.unionByName, [wh.log().select("feed", "batch_key", "run_time") for wh in warehouses.values()])
+    return runs.join(done, ["feed", "batch_key", "run_time"], "left_anti")
+
+
+def run_log(warehouses: dict[str, Warehouse]) -> DataFrame:
+    """The load logs of all ``warehouses``."""
+    return reduce(DataFrame.unionByName, [wh.log() for wh in warehouses.values()])
+
+
+def both_warehouses(warehouses: dict[str, Warehouse]) -> DataFrame:
+    """All stored rows of ``warehouses``, with their feed in front."""
+    return reduce(
+        DataFrame.unionByName, [wh.read().select(F.lit(feed).alias("feed"), *WAREHOUSE_COLUMNS) for feed, wh in warehouses.items()]
+    )
+
+
+def load_audit_log(spark: SparkSession, data_dir: str, warehouses: dict[str, Warehouse] | None = None) -> DataFrame:
+    """Run every scheduled load that is due and return the log of all runs: rows read, dropped, known and appended.
+
+    A run finds its batch as it stood at that time: the latest landing until then, or none, in which case the run is
+    logged as missing and is not repeated.  Runs that the log already holds are left alone.
+    """
+    warehouses = warehouses or {f: default_warehouse(spark, data_dir, f) for f in FEEDS}
+    batches = daily_batches(spark, data_dir).withColumn("run_time", scheduled_time())
+    runs = batches.filter("run_time is not null").select("feed", "batch_key", "run_time").distinct()
+    runs = stage(spark, pending_runs(runs, warehouses), "due-runs")
+    found = latest_landing(batches.filter("landed_at <= run_time")).join(runs.select("feed", "batch_key"), ["feed", "batch_key"], "left_semi")
+    load_days(spark, found, runs, warehouses)
+    return run_log(warehouses)
+
+
+LOAD_AUDIT_LOG_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT feed, batch_key,
+         timezone('UTC', try_strptime(batch_key, '%Y%m%d') + INTERVAL 9 HOUR + CASE feed WHEN 'news' THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END) AS run_time
+  FROM daily_batches WHERE regexp_full_match(batch_key, '[0-9]{{8}}') AND try_strptime(batch_key, '%Y%m%d') IS NOT NULL),
+s AS (SELECT b.*, r.run_time, rank() OVER (PARTITION BY b.feed, b.batch_key ORDER BY landed_at DESC) AS age
+      FROM daily_batches b JOIN r ON b.feed = r.feed AND b.batch_key = r.batch_key AND b.landed_at <= r.run_time),
+k AS (SELECT *, CASE WHEN {COMPLETE_SQL} THEN sha256(title || content || c_content) END AS h FROM s WHERE age = 1),
+f AS (SELECT feed, h, min(run_time) AS first_run FROM k WHERE h IS NOT NULL GROUP BY feed, h),
+m AS (SELECT k.*, (k.feed, k.h) IN (SELECT ('forum', dup_hash) FROM forum_history UNION ALL SELECT ('news', dup_hash) FROM news_history)
+             OR f.first_run < k.run_time AS seen
+      FROM k LEFT JOIN f ON k.feed = f.feed AND k.h = f.h)
+SELECT r.feed, r.batch_key, r.run_time, CASE WHEN count(m.feed) = 0 THEN 'missing' ELSE 'loaded' END AS status, count(m.feed) AS rows_read,
+       count(m.feed) FILTER (WHERE m.h IS NULL) AS dropped, count(m.feed) FILTER (WHERE m.h IS NOT NULL AND m.seen) AS known,
+       count(m.feed) FILTER (WHERE m.h IS NOT NULL AND NOT m.seen) AS appended
+FROM r LEFT JOIN m ON r.feed = m.feed AND r.batch_key = m.batch_key GROUP BY r.feed, r.batch_key, r.run_time
+"""
 
 
 BACKFILL_SUMMARY_SQL = f"""

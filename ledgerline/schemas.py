@@ -43,6 +43,17 @@ WAREHOUSE_COLUMNS = ["dup_hash"] + CONTENT_COLUMNS + ["concatenated"]
 
 WAREHOUSE = T.StructType([T.StructField(c, S, True) for c in WAREHOUSE_COLUMNS])
 
+# What one load run did; rows_read = dropped + known + appended.
+LOAD_LOG = T.StructType(
+    [
+        T.StructField("feed", S, True),
+        T.StructField("batch_key", S, True),
+        T.StructField("run_time", T.TimestampType(), True),
+        T.StructField("status", S, True),
+        *[T.StructField(c, T.LongType(), True) for c in ("rows_read", "dropped", "known", "appended")],
+    ]
+)
+
 CRAWLED_PAGES = T.StructType(
     [
         T.StructField("page_id", T.LongType(), True),

@@ -17,17 +17,19 @@ folders and rewrites them.
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.dedup import keyed_batch, new_rows
+from ..operators.dedup import is_incomplete, keyed_batch, new_rows
+from ..operators.landing import LANDING
 from ..plans.loads import COMPLETE_SQL, first_occurrence_rows
-from ..schemas import CONTENT_COLUMNS
+from ..schemas import CONTENT_COLUMNS, LOAD_LOG
 from ..session import work_folder
 from ..sources.tables import table_path
-from ..sources.warehouse import ParquetWarehouse
+from ..sources.warehouse import ParquetWarehouse, stage
 from .landings import landing_stream, read_if_exists, run_available, table_pattern
 
 # The warehouse log: appended rows with their landing, one folder per micro-batch.
@@ -96,12 +98,27 @@ class RecurringLoad:
             ),
             "left_anti",
         )
+        fresh = reduce(DataFrame.unionByName, [wh.admitted(fresh.filter(F.col("feed") == feed)) for feed, wh in self.warehouses.items()])
         kept = first_occurrence_rows(fresh, ["landed_at", "batch_key"], ["feed", "dup_hash"])
         path = f"{self.log}/batch={batch_id}"
         kept.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(path)
         logged = self.spark.read.schema(APPENDED).parquet(path)
+        runs = stage(self.spark, self.describe(rows, logged), "stream-log")
         for feed, warehouse in self.warehouses.items():
-            warehouse.append_numbered(logged.filter(F.col("feed") == feed), self.writer, batch_id)
+            own = F.col("feed") == feed
+            warehouse.append_numbered(logged.filter(own), self.writer, batch_id, runs.filter(own))
+
+    @staticmethod
+    def describe(rows: DataFrame, appended: DataFrame) -> DataFrame:
+        """A log row for each landing in ``rows``, of which ``appended`` were loaded."""
+        read = rows.groupBy(*LANDING).agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(is_incomplete()).alias("dropped"))
+        runs = read.join(appended.groupBy(*LANDING).agg(F.count(F.lit(1)).alias("_n")), LANDING, "left")
+        runs = runs.withColumn("appended", F.coalesce("_n", F.lit(0))).withColumns({
+            "run_time": F.current_timestamp(),
+            "status": F.lit("loaded"),
+            "known": F.col("rows_read") - F.col("dropped") - F.col("appended"),
+        })
+        return runs.select(*LOAD_LOG.names)
 
     def run(self, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
         """Load every landing in ``folder`` not loaded before, then stop."""
