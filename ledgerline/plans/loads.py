@@ -309,13 +309,13 @@ def load_days(spark: SparkSession, batches: DataFrame, runs: DataFrame, warehous
     feed's warehouse before the next day's, together with the run's log row.  A crash part-way
     leaves whole days appended, and a rerun appends nothing already loaded.
     """
-    keyed, parts = keyed_batch(batches.select("feed", "batch_key", *CONTENT_COLUMNS)), []
+    keyed = keyed_batch(batches.select("feed", "batch_key", *CONTENT_COLUMNS).filter(F.col("feed").isin(list(warehouses))))
     history = reduce(
         DataFrame.unionByName, [wh.hashes().select(F.lit(feed).alias("feed"), "dup_hash") for feed, wh in warehouses.items()]
     )
     for feed, wh in warehouses.items():
-        parts.append(wh.admitted(keyed.filter(F.col("feed") == feed)))
-    fresh = new_rows(reduce(DataFrame.unionByName, parts), history, keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
+        keyed = wh.admitted(keyed, F.col("feed") == feed)
+    fresh = new_rows(keyed, history, keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
     fresh = first_occurrence_rows(fresh, ["batch_key"], ["feed", "dup_hash"])
     path = work_folder(spark, "days")
     # Few files per day, while AQE still splits a day too large for one task.

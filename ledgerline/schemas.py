@@ -65,6 +65,15 @@ CRAWLED_PAGES = T.StructType(
     ]
 )
 
+ARCHIVED_PAGES = T.StructType(
+    [
+        T.StructField("archive_id", T.LongType(), True),
+        *[T.StructField(c, S, True) for c in ("feed", "batch_key", "url")],
+        T.StructField("fetched_at", T.TimestampType(), True),
+        T.StructField("html", S, True),
+    ]
+)
+
 FEEDS = T.StructType(
     [
         T.StructField("feed", S, True),
@@ -83,5 +92,6 @@ TABLES = {
     "forum_history": WAREHOUSE,
     "news_history": WAREHOUSE,
     "crawled_pages": CRAWLED_PAGES,
+    "archived_pages": ARCHIVED_PAGES,
     "feeds": FEEDS,
 }

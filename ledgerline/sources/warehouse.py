@@ -63,8 +63,11 @@ class Warehouse:
         """One row per load run."""
         raise NotImplementedError
 
-    def admitted(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that may be loaded: all, unless their author was erased."""
+    def admitted(self, rows: DataFrame, own: Column | bool = True) -> DataFrame:
+        """Those of ``rows`` that may be loaded: all, unless their author was erased.
+
+        ``own`` tells which rows are meant for this warehouse; the others stay.
+        """
         return rows
 
     def empty(self) -> DataFrame:
@@ -168,12 +171,13 @@ class ParquetWarehouse(Warehouse):
         rows = self.spark.read.schema(STORED_LOG).parquet(f"{self.root}/log")
         return rows.join(names, "load", "left_semi").select(*LOAD_LOG.names)
 
-    def admitted(self, rows: DataFrame) -> DataFrame:
+    def admitted(self, rows: DataFrame, own: Column | bool = True) -> DataFrame:
         path = f"{self.root}/erased_authors"
         if not path_exists(self.spark, path):
             return rows
         erased = self.spark.read.schema("author string").parquet(path).distinct()
-        kept = rows.withColumn("_author", author_name("c_author")).join(erased, F.col("_author") == F.col("author"), "left_anti")
+        name = F.when(F.lit(own) if own is True else own, F.col("c_author"))
+        kept = rows.withColumn("_author", author_name(name)).join(erased, F.col("_author") == F.col("author"), "left_anti")
         return kept.select(*rows.columns)
 
     def erase_authors(self, authors: DataFrame) -> None:

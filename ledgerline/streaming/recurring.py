@@ -17,7 +17,6 @@ folders and rewrites them.
 from __future__ import annotations
 
 import zlib
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +97,8 @@ class RecurringLoad:
             ),
             "left_anti",
         )
-        fresh = reduce(DataFrame.unionByName, [wh.admitted(fresh.filter(F.col("feed") == feed)) for feed, wh in self.warehouses.items()])
+        for feed, warehouse in self.warehouses.items():
+            fresh = warehouse.admitted(fresh, F.col("feed") == feed)
         kept = first_occurrence_rows(fresh, ["landed_at", "batch_key"], ["feed", "dup_hash"])
         path = f"{self.log}/batch={batch_id}"
         kept.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(path)
