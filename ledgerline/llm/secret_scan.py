@@ -8,12 +8,15 @@ uniform use of the alphabet, a runs test around the alphabet's middle, and a tes
 serial correlation.  Their p-values combine into one (Fisher's method).  Random strings have
 p-values spread evenly from 0 to 1, ordinary strings have them near 0.
 
-How well that separates depends on length, so the cut is set for each encoding and length
-class from the p-values of the corpus's distinct strings: those above one half tell how many
+Short strings show each symbol too rarely to compare symbols one by one, so the chi-squared test compares
+groups: digits, signs, and the letters that are common or rare in writing, by case.  Words
+use common letters far more often than chance does.
+
+A string must reach a p-value of 0.02, which about one random string in thirty misses.
+How well the tests separate beyond that depends on length, so each class of encoding and length has
+its own cut, set from the p-values of the corpus's distinct strings: those above one half tell how many
 random ones there are in all, and the cut is the lowest at which
-at most ``false_share`` of the accepted strings are expected to be ordinary.  Classes with few
-strings are judged together with neighbouring lengths.  Whatever else the corpus
-holds, no cut refuses more than one random string in twenty.
+at most ``false_share`` of the accepted strings are expected to be ordinary, give or take one standard deviation.
 """
 
 from __future__ import annotations
@@ -54,11 +57,11 @@ ENCODINGS = {
     "base64url": _UPPER + _LOWER + _DIGITS + "-_",
 }
 _SYMBOLS = {name: {c: i for i, c in enumerate(alphabet)} for name, alphabet in ENCODINGS.items()}
-P_STEPS = 20
-# No cut is higher, so at most this share of random strings is refused.
-MAX_CUT = 1 / P_STEPS
-# Distinct strings in the upper half of the p-values that an estimate needs.
-ENOUGH_RANDOM = 20
+# The twelve commonest letters of English text.
+COMMON_LETTERS = "etaoinshrdlu"
+P_STEPS = 50
+# Strings with a smaller p-value are never accepted.
+LEAST_P = 1 / P_STEPS
 
 SPAN = "struct<start:int,kind_order:int,end:int>"
 GUESS = "struct<start:int,end:int,class:string,p:double,code:long>"
@@ -72,6 +75,15 @@ def infer_encoding(text: str) -> str | None:
     return next((name for name, symbols in _SYMBOLS.items() if used <= symbols.keys()), None)
 
 
+def _letter_group(symbol: str) -> str:
+    if not symbol.isalpha():
+        return "digit" if symbol.isdigit() else "sign"
+    return ("upper" if symbol.isupper() else "lower") + (" common" if symbol.lower() in COMMON_LETTERS else " rare")
+
+
+_GROUP_SIZES = {name: Counter(map(_letter_group, alphabet)) for name, alphabet in ENCODINGS.items()}
+
+
 def _normal_tail(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
@@ -81,22 +93,19 @@ def randomness_p(text: str, encoding: str) -> float:
     symbols = _SYMBOLS[encoding]
     values, size, n = [symbols[c] for c in text], len(symbols), len(text)
     # Uniform use of the alphabet; Wilson and Hilferty's normal form of the chi-squared tail.
-    chi = sum(k * k for k in Counter(values).values()) * size / n - n
-    spread = 2 / (9 * (size - 1))
-    uniform = _normal_tail(((max(chi, 0) / (size - 1)) ** (1 / 3) - 1 + spread) / math.sqrt(spread))
-    # Runs of symbols in the lower and the upper half of the alphabet.
+    groups, seen = _GROUP_SIZES[encoding], Counter(map(_letter_group, text))
+    chi = sum(seen[group] ** 2 * size / (n * k) for group, k in groups.items()) - n
+    freedom = len(groups) - 1
+    spread = 2 / (9 * freedom)
+    uniform = _normal_tail(((max(chi, 0) / freedom) ** (1 / 3) - 1 + spread) / math.sqrt(spread))
+    # Runs of symbols in the lower and the upper half of the alphabet: each next symbol changes sides half the time.
     high = [2 * v >= size for v in values]
-    a = sum(high)
-    b = n - a
-    runs = 1 + sum(x != y for x, y in zip(high, high[1:]))
-    mean = 1 + 2 * a * b / n
-    variance = (mean - 1) * (mean - 2) / (n - 1)
-    turns = math.erfc(abs(runs - mean) / math.sqrt(2 * variance)) if variance > 0 else 2.0 ** (1 - n)
-    # Correlation of each symbol with the next.
-    centre = sum(values) / n
-    total = sum((v - centre) ** 2 for v in values)
+    changes = sum(x != y for x, y in zip(high, high[1:]))
+    turns = math.erfc(abs(2 * changes - (n - 1)) / math.sqrt(2 * (n - 1)))
+    # Correlation of each symbol with the next, around the alphabet's own mean and variance.
+    centre, variance = (size - 1) / 2, (size * size - 1) / 12
     lagged = sum((x - centre) * (y - centre) for x, y in zip(values, values[1:]))
-    serial = math.erfc(abs(lagged / total * math.sqrt(n) + 1 / math.sqrt(n)) / math.sqrt(2)) if total else 0.0
+    serial = math.erfc(abs(lagged) / variance / math.sqrt(2 * (n - 1)))
     half = -sum(math.log(max(p, 1e-300)) for p in (uniform, turns, serial))
     return math.exp(-half) * (1 + half + half * half / 2)
 
@@ -116,11 +125,11 @@ def _test_run(text: str, start: int) -> list[tuple[int, int, str, float, int]]:
     Parts count when the run as a whole fits no encoding, or does not look random while a part does.
     """
     whole = _guess(text, start)
-    if whole and whole[3] >= MAX_CUT:
+    if whole and whole[3] >= LEAST_P:
         return [whole]
     parts = [_guess(m[0], start + m.start()) for m in PART.finditer(text)] if not text.isalnum() else []
     parts = [part for part in parts if part]
-    return [whole] if whole and not any(part[3] >= MAX_CUT for part in parts) else parts
+    return [whole] if whole and not any(part[3] >= LEAST_P for part in parts) else parts
 
 
 def scan_text(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, str, float, int]]]:
@@ -144,28 +153,21 @@ def scan_text(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, in
 def _cuts(scanned: DataFrame, false_share: float) -> dict[str, float]:
     """Lowest accepted p-value of every class of encoding and length.
 
-    Collects counts only: at most 20 per encoding and power of two in length.
+    Collects counts only: at most 50 per encoding and power of two in length.
     """
     step = F.least(F.floor(F.col("g.p") * P_STEPS), F.lit(P_STEPS - 1)).cast("int")
     strings = scanned.select(F.explode("guesses").alias("g")).select("g.class", step.alias("at"), "g.code").distinct()
-    counts: dict[tuple[str, int], list[int]] = {}
+    counts: dict[str, list[int]] = {}
     for name, at, n in strings.groupBy("class", "at").count().collect():
-        encoding, length = name.split(":")
-        counts.setdefault((encoding, int(length)), [0] * P_STEPS)[at] = n
+        counts.setdefault(name, [0] * P_STEPS)[at] = n
     cuts = {}
-    for encoding, length in counts:
-        name, found = f"{encoding}:{length}", [0] * P_STEPS
-        lengths = sorted({other for e, other in counts if e == encoding}, key=lambda other: abs(other - length))
-        for other in lengths:
-            found = [a + b for a, b in zip(found, counts[encoding, other])]
-            if sum(found[P_STEPS // 2 :]) >= ENOUGH_RANDOM:
-                break
-        cuts[name] = MAX_CUT
+    for name, found in counts.items():
         random_per_step = sum(found[P_STEPS // 2 :]) / (P_STEPS / 2)
-        for at in range(P_STEPS):
+        # At one half, accepted and expected are equal, so every class gets a cut.
+        for at in range(1, P_STEPS // 2 + 1):
             accepted, expected = sum(found[at:]), random_per_step * (P_STEPS - at)
-            if accepted and accepted - expected <= false_share * accepted:
-                cuts[name] = min(at / P_STEPS, MAX_CUT)
+            if accepted - expected <= false_share * accepted + math.sqrt(accepted):
+                cuts[name] = at / P_STEPS
                 break
     return cuts
 

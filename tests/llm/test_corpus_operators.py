@@ -262,6 +262,48 @@ def test_a_single_key_in_a_large_corpus_is_found(spark):
     assert not any(found[i] for i in range(2000))
 
 
+def test_keys_stand_out_from_identifiers(spark):
+    # Identifiers and keys are made up for the test.
+    pick = random.Random(11)
+    parts = "User Account Order Price Report Daily Search Query Token Config Window Stream Thread Comment Session".split()
+    names = ["".join(pick.choice(parts) for _ in range(5)) + str(pick.randrange(10_000)) for _ in range(1500)]
+    keys = ["".join(pick.choice(secret_scan.ENCODINGS["base62"]) for _ in range(length)) for length in (24, 32, 40) for _ in range(50)]
+    found = secret_scan.find_secrets(docs_of(spark, [f"see {text} here" for text in names + keys])).collect()
+    flagged = [r.doc_id for r in found if r.found]
+    assert sum(i < 1500 for i in flagged) <= 0.05 * len(flagged)
+    assert sum(i >= 1500 for i in flagged) >= 0.9 * len(keys)
+
+
+def brute_spans(text):
+    """Pattern spans by (start, kind order, end), found position by position."""
+    patterns = [
+        (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"""
+         r"""["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
+        (r"(AKIA[A-Z0-9]+)", 1, 18),
+        (r"([0-9a-f]+)", 1, 16),
+    ]
+    spans = []
+    for kind, (pattern, group, least) in enumerate(patterns):
+        at, rule = 0, re.compile(pattern)
+        while at < len(text):
+            match = rule.match(text, at)
+            if match and len(match[group]) >= least:
+                spans.append((at, kind, match.end()))
+            at = match.end() if match else at + 1
+    return sorted(spans)
+
+
+def test_counts_and_digest_of_patterns_match_brute_force(spark, data_root):
+    texts = {r.doc_id: r.text or "" for r in read_corpus_table(spark, f"{data_root}/sf0.001", "documents").collect()}
+    found = secret_scan.secret_scan(spark, f"{data_root}/sf0.001").collect()
+    assert len(found) == len(texts)
+    for r in found:
+        spans = brute_spans(texts[r.doc_id])
+        listed = ",".join(f"{secret_scan.KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(s[1] == kind for s in spans) for kind in range(3)]
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 @pytest.mark.parametrize("path", ["api-v1/hooks/", "api/v1/services/hooks/incoming/"])
 def test_a_key_behind_a_path_is_found(spark, path):
     found = secret_scan.find_secrets(docs_of(spark, [f"see {path}{made_up_key(6)} here"])).first().found
