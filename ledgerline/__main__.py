@@ -5,6 +5,7 @@
     python -m ledgerline report daily_feed_volume --data-dir /data/tables --out /data/reports/volume
 
 Commands: ``build`` and ``load`` (one feed and run date), ``daily-run``, ``backfill``, ``rebuild`` and
+``recurring-load`` (every landing not loaded before, in order, then stop) and
 ``report NAME`` for any report, extraction, sketch or similarity job.  Loads append to the warehouses
 under ``--warehouse``, so a repeated run adds nothing; builds land their batches under ``--landing``,
 from where ``load`` takes them.
@@ -17,6 +18,7 @@ import datetime as dt
 
 from ledgerline.plans import builds, extraction, loads, reports, similarity, sketches
 from ledgerline.session import build_session
+from ledgerline.streaming import recurring
 
 # Jobs runnable with ``report NAME``: every function of (spark, data_dir) in these modules.
 REPORT_MODULES = (reports, extraction, sketches, similarity)
@@ -36,7 +38,7 @@ def report_job(name: str):
 
 def main(argv: list[str] | None = None, spark=None) -> str:
     parser = argparse.ArgumentParser(prog="ledgerline", description=__doc__.split("\n\n")[0])
-    parser.add_argument("command", choices=["build", "load", "daily-run", "backfill", "rebuild", "report"])
+    parser.add_argument("command", choices=["build", "load", "daily-run", "backfill", "rebuild", "recurring-load", "report"])
     parser.add_argument("name", nargs="?", help="report name for the report command")
     parser.add_argument("--data-dir", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="where to write the result as Parquet")
@@ -44,6 +46,7 @@ def main(argv: list[str] | None = None, spark=None) -> str:
     parser.add_argument("--run-date", type=_date, default=None, help="YYYY-MM-DD (default: latest in the data)")
     parser.add_argument("--warehouse", help="folder of the feeds' warehouses (default: new ones on top of the stored history)")
     parser.add_argument("--landing", help="folder of landed batches (default: a new one; load then reads daily_batches)")
+    parser.add_argument("--progress", help="folder where the recurring load keeps what it has loaded")
     args = parser.parse_args(argv)
     spark = spark or build_session()
     warehouses = {feed: loads.default_warehouse(spark, args.data_dir, feed, args.warehouse) for feed in loads.FEEDS}
@@ -57,6 +60,10 @@ def main(argv: list[str] | None = None, spark=None) -> str:
         df = loads.backfill_load(spark, args.data_dir, warehouses)
     elif args.command == "rebuild":
         df = builds.rebuild_batches_from_pages(spark, args.data_dir, args.landing)
+    elif args.command == "recurring-load":
+        if not (args.progress and args.warehouse):
+            parser.error("recurring-load needs --progress and --warehouse, which later runs take up again")
+        df = recurring.recurring_load(spark, args.data_dir, args.progress, warehouses)
     else:
         if not args.name:
             parser.error("report needs a name")

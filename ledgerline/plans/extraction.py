@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..feeds import is_listing, load_feeds
+from ..feeds import Feed, is_listing, load_feeds
 from ..operators.extract import comments_of, crawl_day, links_of, ok_pages, parse_pages, posts_of, skipped_items
 from ..operators.html import parse_html, parse_selector, select_first, visible_text
 from ..sources.tables import crawled_pages
@@ -101,17 +101,19 @@ def news_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments_of(posts_of(parsed)).select("page_id", "position", "url", "c_author", "c_datetime", "c_content")
 
 
-def detail_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every detail page with its outcome: reason it gives no post (or null), comments kept and skipped.
+def parse_details(spark: SparkSession, pages: DataFrame, feeds: dict[str, Feed]) -> DataFrame:
+    """The detail pages among ``pages`` parsed in one pass, with ``_fetched`` false for failed fetches.
 
     One scan serves failed and fetched pages alike: the HTML of a failed
     fetch is blanked before the parsing pass, which then yields no fields.
     """
-    feeds = load_feeds(spark, data_dir)
-    details = crawled_pages(spark, data_dir).filter(~is_listing(feeds))
     fetched = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
-    details = details.withColumn("_fetched", fetched).withColumn("html", F.when(F.col("_fetched"), F.col("html")))
-    parsed = parse_pages(spark, details, feeds, extra=("_fetched",))
+    details = pages.filter(~is_listing(feeds)).withColumn("_fetched", fetched)
+    return parse_pages(spark, details.withColumn("html", F.when(F.col("_fetched"), F.col("html"))), feeds, extra=("_fetched",))
+
+
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Parsed detail pages with the reason each gives no post (or null), comments kept and skipped."""
     reason = (
         F.when(~F.col("_fetched"), "fetch_failed")
         .when(~F.col("has_title"), "no_title")
@@ -128,6 +130,11 @@ def detail_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def detail_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored detail page with its outcome."""
+    return with_outcome(parse_details(spark, crawled_pages(spark, data_dir), load_feeds(spark, data_dir)))
+
+
 def bad_pages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored detail page that yields no post, with the first reason that applies."""
     return detail_page_outcomes(spark, data_dir).filter(F.col("reason").isNotNull()).select("page_id", "feed", "url", "reason")

@@ -442,53 +442,50 @@ FROM v WINDOW w AS (PARTITION BY feed, url ORDER BY valid_from, content, title,
 """
 
 
+VERSION_KEY = ["feed", "url", "title", "datetime", "content"]
+
+
 def post_versions(batches: DataFrame) -> DataFrame:
-    """Distinct (title, datetime, content) versions of each post with the days they were current."""
-    v = (
-        batches.filter(F.col("title").isNotNull() & F.col("content").isNotNull())
-        .groupBy("feed", "url", "title", "datetime", "content")
-        .agg(F.min("batch_key").alias("valid_from"))
-    )
-    return close_versions(v)
+    """Distinct (title, datetime, content) versions of each post, the days that hold them and when they were current."""
+    v = batches.filter(F.col("title").isNotNull() & F.col("content").isNotNull())
+    return close_versions(v.groupBy(*VERSION_KEY).agg(F.collect_set("batch_key").alias("days")))
 
 
 def close_versions(versions: DataFrame) -> DataFrame:
-    """Set ``valid_to`` (the next version's ``valid_from``) and ``is_current`` per post."""
+    """Set ``valid_from`` (the first of ``days``), ``valid_to`` (the next version's) and ``is_current`` per post."""
     w = Window.partitionBy("feed", "url").orderBy("valid_from", "content", "title", "datetime")
     nxt = F.lead("valid_from").over(w)
-    return versions.select(
-        "feed", "url", "title", "datetime", "content", "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current")
-    )
+    dated = versions.withColumns({"days": F.array_sort("days"), "valid_from": F.array_min("days")})
+    return dated.select(*VERSION_KEY, "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current"), "days")
 
 
 def merge_post_versions(current: DataFrame, batches: DataFrame) -> DataFrame:
     """Merge new batch rows into a versions table keyed by (feed, url, valid_from).
 
-    A version already present keeps its first ``valid_from``; a new version is
-    inserted and the one it replaces is closed.  Merging the same batches again
-    gives the same table.
+    A day that comes again replaces what it held before: a version that no
+    other day holds goes, and its neighbours close up.  New versions are
+    inserted and the ones they replace are closed.  Merging the same batches
+    again gives the same table.
     """
-    fresh = (
-        batches.filter(F.col("title").isNotNull() & F.col("content").isNotNull())
-        .groupBy("feed", "url", "title", "datetime", "content")
-        .agg(F.min("batch_key").alias("valid_from"))
-    )
-    known = current.select("feed", "url", "title", "datetime", "content", "valid_from")
-    both = known.unionByName(fresh).groupBy("feed", "url", "title", "datetime", "content").agg(
-        F.min("valid_from").alias("valid_from")
+    # One row per feed, with at most one short key per calendar day.
+    landed = batches.groupBy("feed").agg(F.collect_set("batch_key").alias("_landed"))
+    kept = current.join(F.broadcast(landed), "feed", "left").withColumn(
+        "days", F.when(F.col("_landed").isNull(), F.col("days")).otherwise(F.array_except("days", "_landed"))
     )
-    return close_versions(both)
+    both = kept.filter(F.size("days") > 0).select(*VERSION_KEY, "days").unionByName(post_versions(batches).select(*VERSION_KEY, "days"))
+    return close_versions(both.groupBy(*VERSION_KEY).agg(F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")))
 
 
 POST_VERSIONS = (
-    "feed string, url string, title string, datetime string, content string, valid_from string, valid_to string, is_current boolean"
+    "feed string, url string, title string, datetime string, content string, valid_from string, valid_to string,"
+    " is_current boolean, days array<string>"
 )
 
 
 def post_versions_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge every final batch into the post versions table stored at ``root`` (a new one by default); returns the table."""
+    """Merge every final batch into the post versions table stored at ``root`` (a new one by default); returns the versions."""
     table = SnapshotTable(spark, root or work_folder(spark, "post-versions"), POST_VERSIONS)
-    return table.replace(merge_post_versions(table.read(), latest_batches(spark, data_dir)))
+    return table.replace(merge_post_versions(table.read(), latest_batches(spark, data_dir))).drop("days")
 
 
 COMMENT_UPSERT_SQL = f"""

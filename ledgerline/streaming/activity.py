@@ -8,7 +8,7 @@ restart resumes from the checkpoint without counting any landing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,9 @@ POST_PARTIALS = T.StructType(
     ]
 )
 
+LANDED_POST = ["feed", "batch_key", "landed_at", "url"]
+ALERTS = "feed string, batch_key string, landed_at timestamp, url string, rows long, share double, batch int"
+
 AUTHOR_PARTIALS = T.StructType(
     [
         T.StructField("feed", T.StringType()),
@@ -47,16 +50,28 @@ def _post_partials(rows: DataFrame) -> DataFrame:
 
 
 class PostActivity:
-    """Per-post totals and hot-thread alerts kept under ``root``."""
+    """Per-post totals and hot-thread alerts kept under ``root``.
+
+    Alerts are written as landings arrive, each once, for posts with at least ``threshold`` rows in
+    a landing; without a threshold only totals are kept.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, threshold: int = HOT_THREAD_ROWS):
+    def __init__(self, spark: SparkSession, root: str, threshold: int | None = HOT_THREAD_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.threshold = threshold
         self.partials = f"{self.root}/partials"
+        self.told = f"{self.root}/alerts"
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        _post_partials(rows).write.mode("overwrite").parquet(f"{self.partials}/batch={batch_id}")
+        path = f"{self.partials}/batch={batch_id}"
+        _post_partials(rows).write.mode("overwrite").parquet(path)
+        if self.threshold is not None:
+            # Files of a landing may arrive apart, so its earlier rows count too; older landings are not read.
+            oldest = self.spark.read.schema(POST_PARTIALS).parquet(path).agg(F.min("landed_at")).first()[0]
+            told = read_if_exists(self.spark, self.told, ALERTS).filter(F.col("batch") < batch_id)
+            fresh = self._hot(F.col("landed_at") >= F.lit(oldest)).join(told, LANDED_POST, "left_anti")
+            fresh.write.mode("overwrite").parquet(f"{self.told}/batch={batch_id}")
 
     def run(self, folder: str, file_glob: str | None = None) -> None:
         run_available(landing_stream(self.spark, folder, file_glob), f"{self.root}/checkpoint", self.process)
@@ -71,13 +86,21 @@ class PostActivity:
             F.sum("incomplete_rows").cast("long").alias("incomplete_rows"),
         )
 
-    def alerts(self) -> DataFrame:
-        """Posts with at least ``threshold`` rows in a landing, with the landing's counts as they now stand."""
+    def _hot(self, landings: Column) -> DataFrame:
         landing = ["feed", "batch_key", "landed_at"]
-        posts = read_if_exists(self.spark, self.partials, POST_PARTIALS).groupBy(*landing, "url").agg(F.sum("rows").alias("rows"))
+        rows = read_if_exists(self.spark, self.partials, POST_PARTIALS).filter(landings)
+        posts = rows.groupBy(*LANDED_POST).agg(F.sum("rows").alias("rows"))
         totals = posts.groupBy(*landing).agg(F.sum("rows").alias("_total"))
         hot = posts.filter(F.col("rows") >= self.threshold).join(totals, landing)
-        return hot.select(*landing, "url", "rows", (F.col("rows") / F.col("_total")).alias("share"))
+        return hot.select(*LANDED_POST, "rows", (F.col("rows") / F.col("_total")).alias("share"))
+
+    def emitted(self) -> DataFrame:
+        """Alerts as they were written, with the counts of that moment and the micro-batch that raised them."""
+        return read_if_exists(self.spark, self.told, ALERTS)
+
+    def alerts(self) -> DataFrame:
+        """The alerts with their landing's counts as they now stand."""
+        return self._hot(F.lit(True))
 
 
 class FirstSeenAuthors:
@@ -108,7 +131,7 @@ class FirstSeenAuthors:
 
 def stream_post_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per post: rows, landings, days, last landing time and incomplete rows over every landing streamed."""
-    job = PostActivity(spark, root or work_folder(spark, "post-activity"))
+    job = PostActivity(spark, root or work_folder(spark, "post-activity"), threshold=None)
     job.run(table_pattern(data_dir, "daily_batches"))
     return job.totals()
 

@@ -16,28 +16,29 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..schemas import DAILY_BATCHES
 from ..session import path_exists
 from ..sources.tables import table_path
 
 
-def landing_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The landed batch rows of ``folder`` as a streaming DataFrame (files matching ``file_glob``).
+def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None) -> DataFrame:
+    """The rows of the Parquet files in ``folder`` (those matching ``file_glob``) as a streaming DataFrame.
 
-    ``max_files_per_trigger`` bounds each micro-batch when a large backlog of
-    landing files is waiting; by default every waiting file is taken at once.
+    Every waiting file is taken at once, so that jobs can put what waits in order.
     """
-    reader = spark.readStream.schema(DAILY_BATCHES)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
+def landing_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """The landed batch rows of ``folder`` as a streaming DataFrame."""
+    return file_stream(spark, folder, DAILY_BATCHES, file_glob)
+
+
 def table_pattern(data_dir: str, name: str) -> str:
     """A path pattern that matches stored table ``name`` whether it is one file or a folder of files.
 

@@ -120,9 +120,9 @@ class RecurringLoad:
         })
         return runs.select(*LOAD_LOG.names)
 
-    def run(self, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-        """Load every landing in ``folder`` not loaded before, then stop."""
-        stream = landing_stream(self.spark, folder, file_glob, max_files_per_trigger)
+    def run(self, folder: str, file_glob: str | None = None) -> None:
+        """Load every landing in ``folder`` not loaded before, in order of landing, then stop."""
+        stream = landing_stream(self.spark, folder, file_glob)
         run_available(stream, f"{self.root}/checkpoint", self.load_micro_batch)
 
     def appended(self) -> DataFrame:

@@ -64,6 +64,20 @@ def test_merging_day_by_day_equals_one_merge(spark, job):
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
 
 
+def test_a_replaced_landing_takes_its_versions_along(spark):
+    root = work_folder(spark, "merged-versions")
+    reports.post_versions_merge(spark, _land(spark, _rows()[:3]), root)
+    # The second day lands again with another body; the first day keeps its own.
+    again = ("20240102", "forum", T0 + dt.timedelta(days=5), "t", "u1", "09:00", "mended", "a", "d1", "hello")
+    found = reports.post_versions_merge(spark, _land(spark, [again]), root).collect()
+    assert sorted((r.content, r.valid_from, r.valid_to, r.is_current) for r in found) == [
+        ("body", "20240101", "20240102", False),
+        ("mended", "20240102", None, True),
+    ]
+    fresh = reports.post_versions_merge(spark, _land(spark, [*_rows()[:3], again])).collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, fresh))
+
+
 def test_day_landed_again_without_comments_loses_them(spark):
     root = work_folder(spark, "merged-comments")
     reports.comment_upsert(spark, _land(spark, _rows()), root)
@@ -123,6 +137,17 @@ def test_command_line_loads_a_landed_batch_once(spark, data_root):
     assert counts[0] >= counts[1] > 0 == counts[2]
 
 
+def test_command_line_takes_up_the_recurring_load(spark, data_root):
+    from ledgerline.__main__ import main
+
+    kept = ["--data-dir", f"{data_root}/sf0.001", "--warehouse", work_folder(spark, "cli-kept"), "--progress", work_folder(spark, "cli-progress")]
+    counts = [
+        spark.read.parquet(main(["recurring-load", *kept, "--out", work_folder(spark, "cli-out")], spark=spark)).count()
+        for _ in range(2)
+    ]
+    assert counts[0] == counts[1] > 0
+
+
 def test_stream_and_daily_load_share_a_warehouse(spark, data_root):
     from ledgerline.plans import loads
     from ledgerline.streaming.recurring import recurring_load

@@ -51,7 +51,9 @@ def split_landing(spark, n):
 
 def test_copies_in_a_landing_split_over_files_all_stay(spark):
     job = RecurringLoad(spark, work_folder(spark, "recurring"), {})
-    job.run(split_landing(spark, 2), max_files_per_trigger=1)
+    folder = split_landing(spark, 2)
+    for i in range(2):
+        job.run(folder, f"part-0000{i}*")
     assert job.appended().count() == 2
 
 
@@ -61,6 +63,8 @@ def test_alerts_count_the_whole_landing(spark):
         part = spark.read.schema(BATCH).parquet(split_landing(spark, 3))
         job.process(part, batch)
     assert [(r.rows, r.share) for r in job.alerts().collect()] == [(6, 1.0)]
+    # Raised once, by the files that brought the landing over the threshold.
+    assert [(r.rows, r.batch) for r in job.emitted().collect()] == [(3, 0)]
 
 
 def test_unknown_marked_section_keeps_the_page():

@@ -205,7 +205,8 @@ def test_recurring_load_one_file_per_micro_batch_and_replay(spark, data_root):
                 shutil.copy(f"{folder}/tmp{i}/{name}", f"{folder}/landings/{i}-{name}")
     seeds = {f: f"{src}/{f}_history.parquet" for f in ("forum", "news")}
     job = RecurringLoad(spark, work_folder(spark, "recurring-files"), seeds)
-    job.run(f"{folder}/landings", max_files_per_trigger=1)
+    for i in range(3):
+        job.run(f"{folder}/landings", f"{i}-*")
     assert_same(job.appended(), duck(src), RECURRING_LOAD_SQL)
     # Replaying the last micro-batch (as after a crash before its offset was committed) changes nothing.
     last = batches.filter(F.col("landed_at") >= cuts[2])
