@@ -59,24 +59,45 @@ def address(url: Column) -> Column:
     return F.concat(lower_ascii(head), F.regexp_replace(whole, r"(?s)^.*?://[^/?#]*", ""))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps carried out; ``..`` stops at the root."""
+    steps = F.aggregate(
+        F.split(path, "/"),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.concat(F.array_join(steps, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
+def resolve(base: Column, target: Column) -> Column:
+    """The address that ``target`` names on the page ``base``; null for schemes without a host, such as ``mailto:``."""
+    path = url_path(base)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^.*/", 0))
+    route = F.when(target.startswith("/"), target).when(target.startswith("?"), F.concat(path, target)).otherwise(F.concat(folder, target))
+    local = F.concat(_without_dots(F.regexp_extract(route, r"(?s)^[^?#]*", 0)), F.regexp_extract(route, r"(?s)[?#].*$", 0))
+    return (
+        F.when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(~target.rlike("^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), F.concat(F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0), local))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``src`` and ``dst`` of every canonical link and redirect in ``pages`` (``url``, ``html``).
 
-    Relative targets are resolved against the page's host when they start with ``/``; others are ignored.
+    Relative targets are resolved against the page's url, and ``&amp;`` stands for ``&``.
+    An empty table gives no links.
     """
     canonical = F.regexp_extract(F.regexp_extract("html", CANONICAL_TAG, 0), HREF, 1)
     redirect = F.regexp_extract(F.regexp_extract("html", REDIRECT_TAG, 0), REFRESH_URL, 1)
     found = pages.filter(F.col("url").contains("://") & F.col("html").isNotNull()).select(
         "url", F.explode(F.array(canonical, redirect)).alias("to")
     )
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    scheme = F.regexp_extract("url", r"(?s)^(.*?:)//", 1)
-    target = (
-        F.when(F.col("to").startswith("//"), F.concat(scheme, "to"))
-        .when(F.col("to").startswith("/"), F.concat(site, "to"))
-        .when(F.col("to").contains("://"), F.col("to"))
-    )
-    return found.select(address(F.col("url")).alias("src"), address(target).alias("dst")).filter("dst is not null")
+    target = resolve(F.col("url"), F.regexp_replace("to", "(?i)&(amp|#38|#x26);", "&"))
+    links = found.filter(F.col("to") != "").select(address(F.col("url")).alias("src"), address(target).alias("dst"))
+    return links.filter("dst is not null")
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -84,7 +105,7 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: tuple[tuple[str, str,
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.  A fitting rule decides.  Without one,
     a page is blocked if a blocked address, stored as a page or only linked to, is equivalent to it, and
-    else allowed.  Null and malformed urls have no rule and no equivalents.  Repeated rows stay.
+    else allowed.  Null and malformed urls have no rule and no equivalents.  Repeated rows stay; an empty table gives no rows.
     """
     groups = staged(connected_components(links), "url-groups")
     rule = matching_rule(url_host(F.col("node")), url_path(F.col("node")), rules)

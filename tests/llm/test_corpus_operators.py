@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -229,6 +230,28 @@ def test_blocks_spread_over_redirects(spark):
     }
 
 
+def test_link_targets_resolve_as_browsers_do(spark):
+    bases = ["http://a.org/b/c/d;p?q=1", "http://a.org", "https://a.org/b/"]
+    targets = ["g", "./g", "g/", "/g", "//h.org/g", "?y=2", "g?y=/../x", "../g", "../../../g", "..", ".", "../", "https://h.org/x", "g;x=1/../y"]
+    rows = spark.createDataFrame([(b, t) for b in bases for t in targets], "base string, target string")
+    found = rows.select("base", "target", url_filter.resolve(F.col("base"), F.col("target")).alias("to")).collect()
+    assert {(r.base, r.target): r.to for r in found} == {(b, t): urljoin(b, t) for b in bases for t in targets}
+    odd = spark.createDataFrame([("http://a.org/", t) for t in ("mailto:a@b.org", "#top")], "base string, target string")
+    assert [r[0] for r in odd.select(url_filter.resolve(F.col("base"), F.col("target"))).collect()] == [None, None]
+
+
+def test_blocks_reach_relative_and_escaped_aliases(spark):
+    rows = [
+        (1, "http://a.com/dir/one", '<link rel="canonical" href="two?x=1&amp;y=2">'),
+        (2, "http://a.com/dir/two?x=1&y=2", '<meta http-equiv="refresh" content="0; url=http://bad.net/">'),
+        (3, "http://a.com/dir/two", '<link rel="canonical" href="">'),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    judge = lambda df: {r.page_id: r.verdict for r in url_filter.judge_urls(df, url_filter.page_links(df)).collect()}
+    assert judge(pages) == {1: "block", 2: "block", 3: "allow"}
+    assert judge(pages.limit(0)) == {}
+
+
 # Secrets; every credential here is made up for the test
 
 
