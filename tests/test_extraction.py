@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from ledgerline.operators.html import parse_html, select_all, select_first, visible_text
+from ledgerline.operators.extract import _parse_batches
+from ledgerline.operators.html import Element, parse_html, select_all, select_first, visible_text
 from ledgerline.plans import builds, extraction
+from ledgerline.plans.extraction import _text_batches
 from ledgerline.schemas import CRAWLED_PAGES, FEEDS
 
 FORUM_LISTING = """<table id="boardlist"><tbody>
@@ -202,3 +206,19 @@ def test_build_and_run_of_an_empty_day(spark, page_dir, tmp_path):
     whs = {f: default_warehouse(spark, page_dir, f) for f in ("forum", "news")}
     run = builds.run_day(spark, page_dir, dt.date(2023, 1, 1), whs, root=str(tmp_path / "r"))
     assert run.counts == {"forum": 0, "news": 0}
+
+
+def test_a_worker_holds_the_results_of_few_pages_at_a_time():
+    n = 1000
+    columns = {"page_id": list(range(n)), "feed": ["forum"] * n, "url": ["u"] * n, "is_listing": [False] * n, "html": [FORUM_POST] * n}
+    for run in (_parse_batches, _text_batches("body")):
+        gc.disable()
+        try:
+            parts = run(iter([pa.record_batch(columns)]))
+            first = next(parts)
+            # Parsed pages are freed without waiting for the garbage collector: at most the last one is left.
+            assert sum(isinstance(o, Element) for o in gc.get_objects()) < 50
+        finally:
+            gc.enable()
+        assert first.num_rows <= 100
+        assert first["page_id"].to_pylist() + [i for part in parts for i in part["page_id"].to_pylist()] == columns["page_id"]
