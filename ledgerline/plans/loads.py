@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import key_to_date
-from ..operators.dedup import BROADCAST_KEYS_LIMIT, drop_incomplete, is_incomplete, keyed_batch, mark_known, new_rows
+from ..operators.dedup import (
+    BROADCAST_KEYS_LIMIT,
+    drop_incomplete,
+    is_incomplete,
+    join_posts,
+    keyed_batch,
+    mark_known,
+    new_rows,
+    split_posts,
+)
 from ..operators.landing import latest_landing
 from ..schemas import CONTENT_COLUMNS, LOAD_LOG, WAREHOUSE, WAREHOUSE_COLUMNS
 from ..session import work_folder
@@ -293,11 +302,10 @@ BACKFILL_STAGED = T.StructType(list(WAREHOUSE.fields) + [T.StructField("feed", T
 
 def backfill_rows(spark: SparkSession, data_dir: str, histories: DataFrame | None = None) -> DataFrame:
     """Rows a day-by-day catch-up of every batch day would append, with feed and batch_key."""
-    keyed = keyed_batch(latest_batches(spark, data_dir)).drop("landed_at")
-    keyed = keyed.select("feed", "batch_key", *[c for c in keyed.columns if c not in ("feed", "batch_key")])
+    rows, posts = split_posts(keyed_batch(latest_batches(spark, data_dir)))
     hist = histories if histories is not None else _histories_by_feed(spark, data_dir)
-    fresh = new_rows(keyed, hist, keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
-    return first_occurrence_rows(fresh, ["batch_key"], ["feed", "dup_hash"])
+    fresh = new_rows(rows, hist, keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
+    return join_posts(first_occurrence_rows(fresh, ["batch_key"], ["feed", "dup_hash"]), posts, BACKFILL_COLUMNS)
 
 
 def load_days(spark: SparkSession, batches: DataFrame, runs: DataFrame, warehouses: dict[str, Warehouse]) -> DataFrame:
@@ -315,11 +323,13 @@ def load_days(spark: SparkSession, batches: DataFrame, runs: DataFrame, warehous
     )
     for feed, wh in warehouses.items():
         keyed = wh.admitted(keyed, F.col("feed") == feed)
-    fresh = new_rows(keyed, history, keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
+    rows, posts = split_posts(keyed)
+    fresh = new_rows(rows, history, keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
     fresh = first_occurrence_rows(fresh, ["batch_key"], ["feed", "dup_hash"])
     path = work_folder(spark, "days")
     # Few files per day, while AQE still splits a day too large for one task.
-    fresh.hint("rebalance", "feed", "batch_key").write.partitionBy("feed", "batch_key").parquet(path)
+    fresh = join_posts(fresh, posts, BACKFILL_COLUMNS, together=("feed", "batch_key"))
+    fresh.write.partitionBy("feed", "batch_key").parquet(path)
     staged = spark.read.schema(BACKFILL_STAGED).parquet(path)
 
     day = ["feed", "batch_key"]

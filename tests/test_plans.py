@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from ledgerline.operators.dedup import keyed_batch, new_rows
+import re
+
+import pytest
+
+from ledgerline.operators.dedup import join_posts, keyed_batch, new_rows, split_posts, with_dup_hash
 from ledgerline.operators.landing import latest_landing
 from ledgerline.plans import loads, reports
 from ledgerline.plans.builds import intake_report
@@ -70,3 +74,19 @@ def test_bucketed_history_is_not_shuffled(spark, data_root):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [loads.latest_landing_rows, loads.backfill_rows])
+def test_rows_of_many_days_are_shuffled_without_the_text_of_their_post(spark, data_root, job):
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(job(spark, f"{data_root}/sf0.01")))
+    assert shuffled
+    for columns in shuffled:
+        names = {column.split("#")[0].strip() for column in columns.split(",")}
+        assert "concatenated" not in names and not {"content", "c_content"} <= names
+
+
+def test_posts_come_back_to_their_own_rows(spark):
+    texts = [("ab", "c", "x"), ("a", "bc", "x"), ("a", "bc", "x"), ("a", "bc", "y"), ("", "abc", "")]
+    keyed = with_dup_hash(spark.createDataFrame([(t, "u", "d", c, "n", "d", cc) for t, c, cc in texts], CONTENT_COLUMNS))
+    again = join_posts(*split_posts(keyed), keyed.columns)
+    assert sorted(again.collect()) == sorted(keyed.collect())
