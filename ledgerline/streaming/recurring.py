@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.dedup import is_incomplete, keyed_batch, new_rows
+from ..operators.dedup import is_incomplete, join_posts, keyed_batch, new_rows, split_posts
 from ..operators.landing import LANDING
 from ..plans.loads import COMPLETE_SQL, first_occurrence_rows
 from ..schemas import CONTENT_COLUMNS, LOAD_LOG
@@ -85,7 +85,7 @@ class RecurringLoad:
         A replay of the same micro-batch reads history without its own folder
         and replaces that folder, so it appends exactly what the first attempt did.
         """
-        keyed = keyed_batch(rows)
+        keyed, posts = split_posts(keyed_batch(rows))
         fresh = new_rows(keyed, self.history(), keys=("feed", "dup_hash"))
         # Files of one landing may arrive apart, so only rows of other landings make a row known.
         log = read_if_exists(self.spark, self.log, APPENDED).filter(F.col("batch") < batch_id).alias("log")
@@ -101,7 +101,7 @@ class RecurringLoad:
             fresh = warehouse.admitted(fresh, F.col("feed") == feed)
         kept = first_occurrence_rows(fresh, ["landed_at", "batch_key"], ["feed", "dup_hash"])
         path = f"{self.log}/batch={batch_id}"
-        kept.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(path)
+        join_posts(kept, posts, OUTPUT_COLUMNS).write.mode("overwrite").parquet(path)
         logged = self.spark.read.schema(APPENDED).parquet(path)
         runs = stage(self.spark, self.describe(rows, logged), "stream-log")
         for feed, warehouse in self.warehouses.items():
