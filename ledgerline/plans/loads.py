@@ -114,9 +114,9 @@ def new_rows_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each day is judged against history alone; every copy of a kept hash stays.
     """
-    keyed = keyed_batch(latest_batches(spark, data_dir)).drop("landed_at")
-    keyed = keyed.select("feed", "batch_key", *[c for c in keyed.columns if c not in ("feed", "batch_key")])
-    return new_rows(keyed, _histories_by_feed(spark, data_dir), keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
+    rows, posts = split_posts(keyed_batch(latest_batches(spark, data_dir)))
+    fresh = new_rows(rows, _histories_by_feed(spark, data_dir), keys=("feed", "dup_hash"), broadcast_limit=ALL_DAYS)
+    return join_posts(fresh, posts, BACKFILL_COLUMNS)
 
 
 COUNT_NEW_SQL = f"""

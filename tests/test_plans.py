@@ -76,7 +76,7 @@ def test_bucketed_history_is_not_shuffled(spark, data_root):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("job", [loads.latest_landing_rows, loads.backfill_rows])
+@pytest.mark.parametrize("job", [loads.latest_landing_rows, loads.new_rows_all_days, loads.backfill_rows])
 def test_rows_of_many_days_are_shuffled_without_the_text_of_their_post(spark, data_root, job):
     shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(job(spark, f"{data_root}/sf0.01")))
     assert shuffled
