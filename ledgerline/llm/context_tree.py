@@ -22,7 +22,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +30,10 @@ from .common import id_remainder, lower_ascii, read_corpus_table, staged
 DEPTH = 6
 TOP = 2
 BLOCK_BYTES = 8 << 20
+# Texts whose bytes are hashed at a time, which takes many times their size.
+TEXTS_AT_ONCE = 64
+# Contexts whose part of the tree is held at a time, as far as those with the same last two bytes allow.
+CONTEXTS_AT_ONCE = 1 << 16
 # Log-probabilities travel as whole numbers of this fraction.
 FINENESS = 2000.0
 
@@ -54,33 +57,59 @@ def context_keys(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np
     A key holds the preceding bytes, nearest first, and the byte itself in its lowest 8 bits.
     """
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
-    gap = bytes(depth)
-    stream = np.frombuffer(gap + b"".join(t + b"\0" + gap for t in texts), np.uint8).astype(np.uint64)
-    keys = np.zeros(len(stream) - depth, np.uint64)
-    for back in range(1, depth + 1):
-        keys = (keys << np.uint64(8)) | stream[depth - back : len(stream) - back]
-    keys = (keys << np.uint64(8)) | stream[depth:]
-    scored = np.repeat(np.tile([True, False], len(texts)), np.column_stack((sizes, np.full(len(texts), depth))).ravel())
-    return keys[scored], sizes
-
-
-class WordHashes(dict):
-    """Hash of each word, computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word) >> 8
-        return value
+    keys, ends = np.empty(sizes.sum(), np.uint64), np.cumsum(sizes)
+    # A few texts at a time, since a block's keys are the largest thing a task holds.
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        own = sizes[at : at + TEXTS_AT_ONCE]
+        gap = bytes(7)
+        stream = gap + b"".join(t + b"\0" + gap for t in texts[at : at + TEXTS_AT_ONCE])
+        # The eight bytes that end at each place, the last one highest.
+        windows = np.ndarray(len(stream) - len(gap), "<u8", stream, strides=(1,))
+        scored = np.repeat(np.tile([True, False], len(own)), np.column_stack((own, np.full(len(own), len(gap)))).ravel())
+        windows = windows[scored]
+        contexts = (windows << np.uint64(8)) >> np.uint64(8 * (8 - depth))
+        start = ends[at] - sizes[at]
+        keys[start : start + len(windows)] = (contexts << np.uint64(8)) | (windows >> np.uint64(56))
+    return keys, sizes
+
+
+def _place_weights(length: int) -> np.ndarray:
+    """An unrelated 64-bit number for each place in a word."""
+    weights = np.arange(1, length + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        weights = (weights ^ (weights >> np.uint64(shift))) * np.uint64(factor)
+    return weights ^ (weights >> np.uint64(31))
+
+
+# What a byte adds to its word's hash; bytes between words add nothing.
+LETTERS = np.arange(1, 257, dtype=np.uint64)
+LETTERS[[0x20, *range(0x09, 0x0E)]] = 0
 
 
 def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """One 56-bit hash for every word of every text and for its end, and the number of keys of each text."""
-    hashes = WordHashes()
-    keys, sizes = [], []
-    for text in texts:
-        words = text.split() + [b""]
-        keys.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-        sizes.append(len(words))
-    return np.concatenate(keys), np.array(sizes, np.int64)
+    parts = [_word_hashes(texts[at : at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+    keys, sizes = zip(*parts)
+    return np.concatenate(keys), np.concatenate(sizes)
+
+
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A word's hash is the sum of its bytes, each times the number of its place; an end has 0."""
+    stream = np.frombuffer(b"".join(t + b" " for t in texts), np.uint8)
+    letters = LETTERS[stream]
+    inside = letters > 0
+    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    sizes = np.diff(np.searchsorted(starts, text_ends), prepend=0) + 1
+    keys = np.zeros(len(starts) + len(texts), np.uint64)
+    if len(starts):
+        spans = np.diff(starts, append=len(stream))
+        letters = letters[starts[0] :]
+        letters *= _place_weights(int(spans.max()))[np.arange(len(letters)) - np.repeat(starts - starts[0], spans)]
+        is_word = np.ones(len(keys), bool)
+        is_word[np.cumsum(sizes) - 1] = False
+        keys[is_word] = np.add.reduceat(letters, starts - starts[0]) >> np.uint64(8)
+    return keys, sizes
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -92,7 +121,9 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
 def _shards(kind: str, keys: np.ndarray, n_shards: int) -> np.ndarray:
     """Shard of each key: by the last two bytes of context, or by the hash of a word."""
     stem = keys >> np.uint64(8 * (DEPTH - TOP + 1)) if kind == "context" else keys
-    return ((stem * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(n_shards)
+    shards = ((stem * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(n_shards)
+    # Short numbers are sorted without comparisons.
+    return shards.astype(np.min_scalar_type(n_shards))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -151,8 +182,17 @@ def log_probabilities(keys: np.ndarray, counts: np.ndarray, top_keys: np.ndarray
     contexts.
     """
     top = tree_levels(top_keys, top_counts, TOP, 0)[:TOP]
+    stems = keys >> np.uint64(8 * (DEPTH - TOP + 1))
+    first = np.flatnonzero(np.concatenate(([True], stems[1:] != stems[:-1])))
+    begin = first[np.unique(first // CONTEXTS_AT_ONCE, return_index=True)[1]]
+    parts = zip(np.split(keys, begin[1:]), np.split(counts, begin[1:]))
+    return np.concatenate([_subtree_log_probabilities(*part, top, top_keys) for part in parts])
+
+
+def _subtree_log_probabilities(keys: np.ndarray, counts: np.ndarray, top: list, top_keys: np.ndarray) -> np.ndarray:
+    """The same, given the shallow levels ``top`` of the tree."""
     place = np.searchsorted(top_keys, ((keys >> np.uint64(8 * (DEPTH - TOP + 1))) << np.uint64(8)) | (keys & np.uint64(255)))
-    levels = [[tuple(part[place] for part in bit) for bit in level] for level in top] + tree_levels(keys, counts, DEPTH, TOP)
+    levels = [[tuple(values[place] for values in bit) for bit in level] for level in top] + tree_levels(keys, counts, DEPTH, TOP)
     result = np.zeros(len(keys))
     for bit in range(8):
         chance, found = np.full(len(keys), 0.5), np.zeros(len(keys), bool)
@@ -165,25 +205,33 @@ def log_probabilities(keys: np.ndarray, counts: np.ndarray, top_keys: np.ndarray
     return result
 
 
-def _listed(texts: pd.Series) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def _listed(texts: pd.Series) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Keys of the texts' contexts, then of their words, with the number of keys of each text."""
     data = [text.encode() for text in texts]
-    return {"context": context_keys(data), "token": token_keys(data)}
+    yield "context", *context_keys(data)
+    yield "token", *token_keys(data)
 
 
 def _list_block(n_shards: int):
     def list_block(docs: pd.DataFrame) -> pd.DataFrame:
         rows, block = [], docs["block"].iloc[0]
-        for kind, (keys, sizes) in _listed(docs["text"]).items():
+        for kind, keys, sizes in _listed(docs["text"]):
             # The lowest bit tells training entries apart, so that one sort counts both kinds.
-            training = np.repeat(~docs["held_out"].to_numpy(bool), sizes)
-            flagged, counts = np.unique((keys << np.uint64(1)) | training, return_counts=True)
-            keys = flagged >> np.uint64(1)
-            first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-            distinct, totals = keys[first], np.add.reduceat(counts * (flagged & np.uint64(1)).astype(np.int64), first)
+            keys <<= np.uint64(1)
+            keys |= np.repeat(~docs["held_out"].to_numpy(bool), sizes)
+            keys.sort()
+            runs = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            flagged, counts = keys[runs], np.diff(runs, append=len(keys))
+            del keys
+            training = (flagged & np.uint64(1)).astype(np.int64)
+            flagged >>= np.uint64(1)
+            first = np.flatnonzero(np.concatenate(([True], flagged[1:] != flagged[:-1])))
+            distinct, totals = flagged[first], np.add.reduceat(counts * training, first)
             shards = _shards(kind, distinct, n_shards)
-            for shard in np.unique(shards):
-                own = distinct[shards == shard]
-                rows.append((kind, int(shard), block, _pack(np.diff(own, prepend=np.uint64(0))), _pack(totals[shards == shard])))
+            order = np.argsort(shards, kind="stable")
+            present, begin = np.unique(shards[order], return_index=True)
+            for shard, own in zip(present, np.split(order, begin[1:])):
+                rows.append((kind, int(shard), block, _pack(np.diff(distinct[own], prepend=np.uint64(0))), _pack(totals[own])))
             if kind == "context":
                 stems = ((distinct >> np.uint64(8 * (DEPTH - TOP + 1))) << np.uint64(8)) | (distinct & np.uint64(255))
                 top, place = np.unique(stems, return_inverse=True)
@@ -224,8 +272,8 @@ def _answer_shard(top):
     return answer_shard
 
 
-def _sums(keys: np.ndarray, sizes: np.ndarray, distinct: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sum over each text of the ``values`` that belong to its keys.
+def _sums(keys: np.ndarray, sizes: np.ndarray, distinct: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """For each of ``values``, which belong to ``distinct`` keys, its sum over the keys of each text.
 
     Takes 256 texts at a time: a text's number fits beside the 56 bits of a key, so the keys can be looked up in order.
     """
@@ -234,26 +282,30 @@ def _sums(keys: np.ndarray, sizes: np.ndarray, distinct: np.ndarray, values: np.
         own = sizes[at : at + 256]
         part = keys[ends[at] - sizes[at] : ends[min(at + 256, len(sizes)) - 1]]
         part = np.sort((part << np.uint64(8)) | np.repeat(np.arange(len(own), dtype=np.uint64), own))
-        place = np.searchsorted(distinct, part >> np.uint64(8))
-        sums.append(np.bincount((part & np.uint64(255)).astype(np.int64), values[place], len(own)))
-    return np.concatenate(sums)
+        texts = (part & np.uint64(255)).astype(np.int64)
+        part >>= np.uint64(8)
+        first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        place, times = np.searchsorted(distinct, part[first]), np.diff(first, append=len(part))
+        sums.append([np.bincount(texts, np.repeat(value[place], times), len(own)) for value in values])
+    return [np.concatenate(parts) for parts in zip(*sums)]
 
 
 def _score_block(n_shards: int):
     def score_block(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         result = docs[["doc_id", "held_out"]].copy()
         answers = answers.sort_values("shard")
-        for kind, (keys, sizes) in _listed(docs["text"]).items():
+        for kind, keys, sizes in _listed(docs["text"]):
             distinct = _distinct(keys)
             values = np.empty(len(distinct), np.int64)
             values[np.argsort(_shards(kind, distinct, n_shards), kind="stable")] = np.concatenate(
                 [_unpack(data, np.int64) for data in answers["values"][answers["kind"] == kind]]
             )
             if kind == "context":
-                result["score"] = _sums(keys, sizes, distinct, values / -FINENESS)
+                (result["score"],) = _sums(keys, sizes, distinct, values / -FINENESS)
             else:
-                result["n_tokens"], result["token_score"] = sizes, _sums(keys, sizes, distinct, np.log10(values + 1.0))
-                result["n_known"] = _sums(keys, sizes, distinct, values > 0).astype(np.int64)
+                result["n_tokens"] = sizes
+                result["token_score"], known = _sums(keys, sizes, distinct, np.log10(values + 1.0), values > 0)
+                result["n_known"] = known.astype(np.int64)
         return result[["doc_id", "held_out", "n_tokens", "n_known", "token_score", "score"]]
 
     return score_block

@@ -74,6 +74,14 @@ def test_base_score_and_held_out_gain(spark, data_root):
     assert sum(r.score for r in found.values() if r.held_out) > 0.4 * uniform
 
 
+def test_equal_words_and_only_those_have_equal_keys():
+    texts = [b"", b" a  b\ta", b"ab\x0b\x0cba a", b"\n\n", bytes(range(256)) * 2, b"x" * 5000 + b" " + b"x" * 4999, "é è".encode()] * 30
+    keys, sizes = context_tree.token_keys(texts)
+    words = [word for text in texts for word in text.split() + [b""]]
+    assert sizes.tolist() == [len(text.split()) + 1 for text in texts]
+    assert len(set(zip(words, keys.tolist()))) == len(set(words)) == len(set(keys.tolist()))
+
+
 def test_context_tree_probabilities_sum_to_one():
     keys, _ = context_tree.context_keys([b"abracadabra", b"abba"] * 4)
     context = np.uint64(keys[5] >> np.uint64(8))
