@@ -193,6 +193,22 @@ def test_edited_passages_are_found_at_every_corpus_size(spark, size):
     assert sum((i, size + i) in found for i in range(size)) >= 0.97 * size
 
 
+@pytest.mark.parametrize("block", [2, passages.BLOCK])
+def test_passages_made_of_phrases_from_other_documents_are_found(spark, monkeypatch, block):
+    """Each phrase of the passage is first in a document without the passage."""
+    monkeypatch.setattr(passages, "BLOCK", block)
+    texts = random_texts(7, 80)
+    passage = random_texts(1, 56, seed=12)[0].split()
+    texts[0] += " " + " ".join(passage[:40])
+    texts[1] += " " + " ".join(passage[16:])
+    for i in (2, 4, 5):
+        texts[i] += " " + " ".join(passage)
+    found = passages.shared_passages(docs_of(spark, texts)).collect()
+    links = {(r.other_id, r.doc_id) for r in found}
+    assert len(links) >= 2 and links <= {(2, 4), (2, 5), (4, 5)}
+    assert all((r.first_word, r.last_word, r.similarity) == (80, 135, 1.0) for r in found)
+
+
 # Quality
 
 
